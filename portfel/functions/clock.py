@@ -14,11 +14,45 @@ HOUR_MICROS = 3_600_000_000
 DAY_MICROS = 86_400_000_000
 
 # day.month.year hour:minute:second, as broker exports print order times.
-_LOCAL_TIME_TEXT = r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+_LOCAL_TIME_TEXT = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+_TIME_PARTS = ["day", "month", "year", "hour", "minute", "second"]
 
 
-def _part(text: Column, idx: int) -> Column:
-    return F.regexp_extract(text, _LOCAL_TIME_TEXT, idx).cast("int")
+def local_time_fields(text: Column) -> Column:
+    """The six numbers of 'dd.MM.yyyy HH:mm:ss' text as a struct; all null for other text."""
+    ok = F.coalesce(text.rlike(_LOCAL_TIME_TEXT), F.lit(False))
+    parts = F.split(text, "[. :]")
+    return F.struct(*[F.when(ok, parts[i].cast("int")).alias(name)
+                      for i, name in enumerate(_TIME_PARTS)])
+
+
+def local_time_instants(p: Column) -> Column:
+    """Wall-clock time, Warsaw instant and wall clock as UTC micros of a parts struct."""
+    args = [p["year"], p["month"], p["day"], p["hour"], p["minute"], p["second"]]
+    named_time = p["second"] < F.lit(60)
+    return F.struct(
+        F.when(named_time, F.try_make_timestamp_ntz(*args)).alias("local_time"),
+        F.when(named_time, F.try_make_timestamp(*args, F.lit(WARSAW))).alias("instant"),
+        F.unix_micros(F.when(named_time, F.try_make_timestamp(*args, F.lit("UTC")))).alias("wall"))
+
+
+def dst_reason(t: Column) -> Column:
+    """'format', 'gap' or 'overlap' for an instants struct, null for a valid time.
+
+    Converting the instant back to Warsaw wall clock gives another time when the
+    wall time was skipped by the spring change; the instant one hour away giving
+    the same wall time means it occurs twice in autumn.
+    """
+    def wall_of(ts: Column) -> Column:
+        return F.unix_micros(F.from_utc_timestamp(ts, WARSAW))
+
+    hour = F.expr("INTERVAL '1' HOUR")
+    instant = t["instant"]
+    gap = wall_of(instant) != t["wall"]
+    overlap = (wall_of(instant + hour) == t["wall"]) | (wall_of(instant - hour) == t["wall"])
+    return (F.when(t["local_time"].isNull(), F.lit("format"))
+            .when(gap, F.lit("gap"))
+            .when(overlap, F.lit("overlap")))
 
 
 def warsaw_time_parts(text: Column) -> dict[str, Column]:
@@ -28,28 +62,13 @@ def warsaw_time_parts(text: Column) -> dict[str, Column]:
     instant) and ``reason``: 'format' for text that names no calendar time,
     'gap' for a time skipped by the spring change, 'overlap' for a time that
     occurs twice in autumn, else null. ``submission_time`` is null whenever
-    ``reason`` is set.
+    ``reason`` is set. Use the staged functions above inside array lambdas.
     """
-    ok = text.rlike(_LOCAL_TIME_TEXT)
-    y, mo, d, h, mi, s = (_part(text, i) for i in range(1, 7))
-    valid_sec = s < F.lit(60)
-    local = F.when(ok & valid_sec, F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
-    as_utc_wall = F.when(ok & valid_sec, F.try_make_timestamp(y, mo, d, h, mi, s, F.lit("UTC")))
-    instant = F.when(ok & valid_sec, F.try_make_timestamp(y, mo, d, h, mi, s, F.lit(WARSAW)))
-    wall = F.unix_micros(as_utc_wall)
-
-    def wall_of(ts: Column) -> Column:
-        return F.unix_micros(F.from_utc_timestamp(ts, WARSAW))
-
-    hour = F.expr("INTERVAL '1' HOUR")
-    gap = wall_of(instant) != wall
-    overlap = (wall_of(instant + hour) == wall) | (wall_of(instant - hour) == wall)
-    reason = (F.when(local.isNull(), F.lit("format"))
-              .when(gap, F.lit("gap"))
-              .when(overlap, F.lit("overlap")))
+    t = local_time_instants(local_time_fields(text))
+    reason = dst_reason(t)
     return {
-        "local_time": local,
-        "submission_time": F.when(reason.isNull(), instant),
+        "local_time": t["local_time"],
+        "submission_time": F.when(reason.isNull(), t["instant"]),
         "reason": reason,
     }
 
