@@ -64,32 +64,60 @@ def order_value() -> Column:
     return F.col("price") * F.col("filled_quantity").cast(QUANTITY_DECIMAL)
 
 
-def position_totals(executed: DataFrame, keys: Sequence[str],
-                    extra: Sequence[Column] = ()) -> DataFrame:
-    """Trade period and per-side quantities, commissions and values per position.
+def position_sums(executed: DataFrame, keys: Sequence[str],
+                  extra: Sequence[Column] = (), only: Column | None = None) -> DataFrame:
+    """Exact per-side sums and the trade period per position, before rounding.
 
-    ``extra`` aggregates are computed in the same pass.
+    These sums combine associatively, so partial results (map-side, or
+    successive stream batches) can be added up in any order. With ``only``,
+    rows failing that condition count in no measure (but still form groups).
     """
-    buy = F.col("order_side") == BUY
-    sell = F.col("order_side") == SELL
+    keep = F.lit(True) if only is None else only
+    buy = keep & (F.col("order_side") == BUY)
+    sell = keep & (F.col("order_side") == SELL)
     qty = F.col("filled_quantity")
+    time = F.when(keep, F.col("submission_time"))
 
     def side_sum(cond: Column, value: Column) -> Column:
         return F.sum(F.when(cond, value))
 
     return executed.groupBy(*keys).agg(
-        F.min("submission_time").alias("trade_period_start"),
-        F.max("submission_time").alias("trade_period_end"),
-        F.coalesce(side_sum(buy, qty), F.lit(0)).cast("bigint").alias("buy_quantity"),
-        F.coalesce(side_sum(sell, qty), F.lit(0)).cast("bigint").alias("sell_quantity"),
-        exact_r2(F.coalesce(side_sum(buy, F.col("commission")), F.lit(0))).alias("buy_commission"),
-        exact_r2(F.coalesce(side_sum(sell, F.col("commission")), F.lit(0))).alias("sell_commission"),
-        exact_r2(F.coalesce(side_sum(buy, order_value()), F.lit(0))).alias("purchase_value"),
-        exact_r2(F.coalesce(side_sum(sell, order_value()), F.lit(0))).alias("sale_value"),
+        F.min(time).alias("trade_period_start"),
+        F.max(time).alias("trade_period_end"),
+        side_sum(buy, qty).alias("buy_quantity"),
+        side_sum(sell, qty).alias("sell_quantity"),
+        side_sum(buy, F.col("commission")).alias("buy_commission"),
+        side_sum(sell, F.col("commission")).alias("sell_commission"),
+        side_sum(buy, order_value()).alias("purchase_value"),
+        side_sum(sell, order_value()).alias("sale_value"),
         *extra,
     )
 
 
+def rounded_totals(sums: DataFrame) -> DataFrame:
+    """Position totals from exact sums: quantities, and amounts rounded half to even."""
+    def amount(name: str) -> Column:
+        return exact_r2(F.coalesce(F.col(name), F.lit(0)))
+
+    return sums.withColumns({
+        "buy_quantity": F.coalesce(F.col("buy_quantity"), F.lit(0)).cast("bigint"),
+        "sell_quantity": F.coalesce(F.col("sell_quantity"), F.lit(0)).cast("bigint"),
+        "buy_commission": amount("buy_commission"),
+        "sell_commission": amount("sell_commission"),
+        "purchase_value": amount("purchase_value"),
+        "sale_value": amount("sale_value"),
+    })
+
+
+def position_totals(executed: DataFrame, keys: Sequence[str],
+                    extra: Sequence[Column] = ()) -> DataFrame:
+    """Trade period and per-side quantities, commissions and values per position.
+
+    ``extra`` aggregates are computed in the same pass.
+    """
+    return rounded_totals(position_sums(executed, keys, extra))
+
+
 def cost_basis(totals: DataFrame) -> DataFrame:
     """Total commission, fee-inclusive cost, net proceeds, days spanned and average cost."""
     return totals.withColumns({
@@ -119,8 +147,12 @@ def realized_tax_and_profit(costs: DataFrame, tax_rate: float = TAX_RATE) -> Dat
 
 def position_measures(orders: DataFrame, keys: Sequence[str], tax_rate: float = TAX_RATE) -> DataFrame:
     """All per-position measures of the executed orders among ``orders``."""
-    return realized_tax_and_profit(cost_basis(position_totals(executed_orders(orders), keys)),
-                                   tax_rate)
+    return measures_from_sums(position_sums(executed_orders(orders), keys), tax_rate)
+
+
+def measures_from_sums(sums: DataFrame, tax_rate: float = TAX_RATE) -> DataFrame:
+    """All per-position measures from exact position sums."""
+    return realized_tax_and_profit(cost_basis(rounded_totals(sums)), tax_rate)
 
 
 def profit_report(orders: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None,
@@ -153,15 +185,14 @@ def summary_aggregates() -> list[Column]:
     ]
 
 
-def portfolio_summary(orders: DataFrame, report_keys: Sequence[str], summary_keys: Sequence[str],
-                      members: DataFrame | None = None, tax_rate: float = TAX_RATE) -> DataFrame:
+def summary_from_measures(measures: DataFrame, summary_keys: Sequence[str],
+                          members: DataFrame | None = None) -> DataFrame:
     """Trade period and totals of commission, tax and net profit per portfolio.
 
     ``members`` lists the portfolios to report (one row per ``summary_keys``);
     by default those with executed orders. Portfolios without executed orders
     get a null period, zero totals and a zero count.
     """
-    measures = position_measures(orders, report_keys, tax_rate)
     summary = measures.groupBy(*summary_keys).agg(
         F.min("trade_period_start").alias("trade_period_start"),
         F.max("trade_period_end").alias("trade_period_end"),
@@ -171,3 +202,10 @@ def portfolio_summary(orders: DataFrame, report_keys: Sequence[str], summary_key
             {"commission_total": 0.0, "total_tax_amount": 0.0, "total_net_profit": 0.0,
              "instruments_without_cost": 0})
     return summary.select(*summary_keys, "trade_period_start", "trade_period_end", *SUMMARY_TOTALS)
+
+
+def portfolio_summary(orders: DataFrame, report_keys: Sequence[str], summary_keys: Sequence[str],
+                      members: DataFrame | None = None, tax_rate: float = TAX_RATE) -> DataFrame:
+    """Portfolio summary straight from orders (see ``summary_from_measures``)."""
+    return summary_from_measures(position_measures(orders, report_keys, tax_rate), summary_keys,
+                                 members)

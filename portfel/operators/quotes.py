@@ -13,6 +13,8 @@ are never grouped into one task.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -161,3 +163,28 @@ def latest_session(quotes: DataFrame) -> DataFrame:
     """Quotes of the greatest quote date (the latest session)."""
     session = quotes.agg(F.max("date").alias("date"))
     return quotes.join(session, "date").select(*QUOTE_COLUMNS)
+
+
+@dataclass
+class QuoteBooks:
+    """The stages of quote workbook normalisation, sharing one scan of the cell rows."""
+    rows: DataFrame
+    bindings: DataFrame
+    checked: DataFrame
+    inventory: DataFrame
+
+    @property
+    def quotes(self) -> DataFrame:
+        return canonical_quotes(self.checked, self.inventory)
+
+    @property
+    def rejects(self) -> DataFrame:
+        return quote_rejects(self.checked, self.inventory)
+
+
+def quote_books_of(rows: DataFrame) -> QuoteBooks:
+    """Bind headers, validate rows and judge every workbook of the given cell rows."""
+    bindings = header_bindings(rows)
+    checked = checked_rows(rows, bindings)
+    inventory = workbook_inventory(rows, bindings, checked)
+    return QuoteBooks(rows, bindings, checked, inventory)

@@ -2,45 +2,20 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portfel.functions.money import r2
 from portfel.operators import quotes as q
+from portfel.operators.quotes import QuoteBooks, quote_books_of
 from portfel.operators import targets as t
 from portfel.operators import upside as u
 from portfel.operators import profit
 from portfel.sources.tables import price_targets, quote_sheet_rows, trade_orders
 
 
-@dataclass
-class QuoteBooks:
-    """The stages of quote workbook normalisation, sharing one scan of the cell rows."""
-    rows: DataFrame
-    bindings: DataFrame
-    checked: DataFrame
-    inventory: DataFrame
-
-    @property
-    def quotes(self) -> DataFrame:
-        return q.canonical_quotes(self.checked, self.inventory)
-
-    @property
-    def rejects(self) -> DataFrame:
-        return q.quote_rejects(self.checked, self.inventory)
-
-
-def quote_books_of(rows: DataFrame) -> QuoteBooks:
-    """Bind headers, validate rows and judge every workbook of the given cell rows."""
-    bindings = q.header_bindings(rows)
-    checked = q.checked_rows(rows, bindings)
-    inventory = q.workbook_inventory(rows, bindings, checked)
-    return QuoteBooks(rows, bindings, checked, inventory)
-
-
 def quote_books(spark: SparkSession, root: str) -> QuoteBooks:
+    """Header bindings, checked rows and workbook verdicts of the landed quote cell rows."""
     return quote_books_of(quote_sheet_rows(spark, root))
 
 

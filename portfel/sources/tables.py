@@ -15,6 +15,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(root: str, name: str) -> str:
+    """A path pattern matching table ``name`` whether it is one file or a folder of files.
+
+    The file stream source needs a folder or a pattern; the one-character
+    class turns the table path into a pattern that matches only itself.
+    """
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one Parquet table; filters and projections push into the scan."""
     return spark.read.parquet(table_path(root, name))
