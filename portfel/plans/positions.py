@@ -124,3 +124,155 @@ def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def merge_trade_orders(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct order once, with its first and last landing time and delivery count."""
     return ops.order_deliveries(trade_orders(spark, root))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the queries above return; tests compare the Spark results with these.
+
+def _r2(x: str) -> str:
+    return f"((round_even(({x}) * 100, 0) + 0.0::DOUBLE) / 100)"
+
+
+def _position_sql(keys: str, source: str = "trade_orders", commission: str = "commission") -> str:
+    return f"""
+WITH executed AS (
+  SELECT * FROM {source} WHERE status IN ('Filled', 'PartiallyFilled')
+), totals AS (
+  SELECT {keys},
+    min(submission_time) AS trade_period_start,
+    max(submission_time) AS trade_period_end,
+    coalesce(sum(CASE WHEN order_side = 'Buy' THEN filled_quantity END), 0)::BIGINT AS buy_quantity,
+    coalesce(sum(CASE WHEN order_side = 'Sell' THEN filled_quantity END), 0)::BIGINT AS sell_quantity,
+    round_even(coalesce(sum(CASE WHEN order_side = 'Buy' THEN {commission} END), 0), 2)::DOUBLE AS buy_commission,
+    round_even(coalesce(sum(CASE WHEN order_side = 'Sell' THEN {commission} END), 0), 2)::DOUBLE AS sell_commission,
+    round_even(coalesce(sum(CASE WHEN order_side = 'Buy' THEN price * filled_quantity END), 0), 2)::DOUBLE AS purchase_value,
+    round_even(coalesce(sum(CASE WHEN order_side = 'Sell' THEN price * filled_quantity END), 0), 2)::DOUBLE AS sale_value
+  FROM executed GROUP BY {keys}
+), costs AS (
+  SELECT *,
+    {_r2("buy_commission + sell_commission")} AS total_commission,
+    purchase_value + buy_commission AS cost_basis,
+    sale_value - sell_commission AS net_proceeds,
+    (epoch_us(trade_period_end) - epoch_us(trade_period_start)) // 86400000000 AS days_to_settle,
+    {_r2("(purchase_value + buy_commission) / nullif(buy_quantity, 0)")} AS average_cost_basis
+  FROM totals
+), taxed AS (
+  SELECT *, {_r2("net_proceeds - average_cost_basis * sell_quantity")} AS tax_base FROM costs
+), measures AS (
+  SELECT *, {_r2("tax_base * 0.19::DOUBLE")} AS tax_amount FROM taxed
+), report AS (
+  SELECT *,
+    CASE WHEN sell_quantity > 0 THEN {_r2("net_proceeds - cost_basis - tax_amount")} ELSE 0.0 END AS net_profit,
+    {_r2("(tax_base / nullif(cost_basis, 0)) * 100")} AS pct_change
+  FROM measures
+)"""
+
+
+_MEASURES = ("net_profit, pct_change, total_commission, tax_amount, buy_quantity, sell_quantity, "
+             "days_to_settle")
+
+EXECUTED_ORDERS_SQL = "SELECT * FROM trade_orders WHERE status IN ('Filled', 'PartiallyFilled')"
+
+POSITION_TOTALS_SQL = _position_sql("account_id, instrument") + """
+SELECT account_id, instrument, trade_period_start, trade_period_end, buy_quantity, sell_quantity,
+  buy_commission, sell_commission, purchase_value, sale_value FROM report"""
+
+COST_BASIS_SQL = _position_sql("account_id, instrument") + """
+SELECT account_id, instrument, total_commission, cost_basis, net_proceeds, days_to_settle,
+  average_cost_basis FROM report"""
+
+REALIZED_TAX_AND_PROFIT_SQL = _position_sql("account_id, instrument") + """
+SELECT account_id, instrument, tax_base, tax_amount, net_profit, pct_change FROM report"""
+
+PROFIT_REPORT_SQL = _position_sql("account_id, instrument") + f"""
+SELECT account_id, instrument, {_MEASURES} FROM report ORDER BY account_id, instrument"""
+
+MARKET_PROFIT_BY_INSTRUMENT_SQL = _position_sql("instrument") + f"""
+SELECT instrument, {_MEASURES} FROM report ORDER BY instrument"""
+
+PROFIT_REPORT_BY_CURRENCY_SQL = _position_sql("account_id, instrument, currency, exchange") + f"""
+SELECT account_id, instrument, currency, exchange, {_MEASURES} FROM report"""
+
+PROFIT_REPORT_BY_YEAR_SQL = _position_sql(
+    "account_id, instrument, year",
+    source="(SELECT *, year(timezone('Europe/Warsaw', submission_time))::INT AS year "
+           "FROM trade_orders WHERE submission_time IS NOT NULL)") + f"""
+SELECT account_id, instrument, year, {_MEASURES} FROM report"""
+
+PROFIT_REPORT_ALT_FEES_SQL = _position_sql(
+    "account_id, instrument",
+    commission="greatest(coalesce(price, 0) * filled_quantity * 0.0019, 3.00)") + f"""
+SELECT account_id, instrument, {_MEASURES} FROM report"""
+
+PORTFOLIO_SUMMARY_SQL = _position_sql("account_id, instrument") + """
+, summary AS (
+  SELECT account_id, min(trade_period_start) AS trade_period_start,
+    max(trade_period_end) AS trade_period_end,
+    round_even(coalesce(sum(total_commission::DECIMAL(20, 2)), 0), 2)::DOUBLE AS commission_total,
+    round_even(coalesce(sum(tax_amount::DECIMAL(20, 2)), 0), 2)::DOUBLE AS total_tax_amount,
+    round_even(coalesce(sum(net_profit::DECIMAL(20, 2)), 0), 2)::DOUBLE AS total_net_profit,
+    count(*) FILTER (WHERE net_profit IS NULL) AS instruments_without_cost
+  FROM report GROUP BY account_id
+)
+SELECT a.account_id, s.trade_period_start, s.trade_period_end,
+  coalesce(s.commission_total, 0.0) AS commission_total,
+  coalesce(s.total_tax_amount, 0.0) AS total_tax_amount,
+  coalesce(s.total_net_profit, 0.0) AS total_net_profit,
+  coalesce(s.instruments_without_cost, 0) AS instruments_without_cost
+FROM (SELECT DISTINCT account_id FROM trade_orders) a LEFT JOIN summary s USING (account_id)"""
+
+POSITIONS_WITHOUT_COST_SQL = """
+SELECT account_id, instrument,
+  sum(filled_quantity) FILTER (WHERE order_side = 'Sell')::BIGINT AS sell_quantity,
+  round_even(coalesce(sum(price * filled_quantity) FILTER (WHERE order_side = 'Sell'), 0), 2)::DOUBLE AS sale_value,
+  count(*) FILTER (WHERE order_side = 'Sell') AS sell_orders,
+  min(submission_time) FILTER (WHERE order_side = 'Sell') AS first_sale,
+  max(submission_time) FILTER (WHERE order_side = 'Sell') AS last_sale
+FROM trade_orders WHERE status IN ('Filled', 'PartiallyFilled')
+GROUP BY account_id, instrument
+HAVING coalesce(sum(filled_quantity) FILTER (WHERE order_side = 'Buy'), 0) = 0
+   AND coalesce(sum(filled_quantity) FILTER (WHERE order_side = 'Sell'), 0) > 0"""
+
+ORDER_STATUS_COUNTS_SQL = """
+SELECT account_id, order_side, status, count(*) AS orders, sum(quantity)::BIGINT AS ordered_shares,
+  sum(filled_quantity)::BIGINT AS filled_shares
+FROM trade_orders GROUP BY account_id, order_side, status"""
+
+COMMISSION_BY_MONTH_SQL = """
+SELECT account_id, date_trunc('month', timezone('Europe/Warsaw', submission_time))::DATE AS month,
+  count(*) AS orders,
+  round_even(sum(commission), 2)::DECIMAL(38, 2) AS commission,
+  round_even(coalesce(sum(price * filled_quantity), 0), 2)::DECIMAL(38, 2) AS traded_value
+FROM trade_orders
+WHERE status IN ('Filled', 'PartiallyFilled') AND submission_time IS NOT NULL
+GROUP BY ALL"""
+
+LATE_ORDER_ARRIVALS_SQL = """
+SELECT account_id, instrument, order_side, status, submission_time, loaded_at,
+  (epoch_us(loaded_at) - epoch_us(submission_time)) / 3600000000.0 AS delay_hours
+FROM trade_orders
+WHERE submission_time IS NOT NULL AND epoch_us(loaded_at) - epoch_us(submission_time) > 86400000000"""
+
+TOP_TRADED_INSTRUMENTS_SQL = """
+WITH v AS (
+  SELECT instrument,
+    round_even(coalesce(sum(price * filled_quantity), 0), 2)::DECIMAL(38, 2) AS traded_value,
+    count(DISTINCT account_id) AS accounts
+  FROM trade_orders WHERE status IN ('Filled', 'PartiallyFilled') GROUP BY instrument
+), r AS (SELECT rank() OVER (ORDER BY traded_value DESC)::INT AS rank, * FROM v)
+SELECT rank, instrument, traded_value, accounts FROM r WHERE rank <= 20"""
+
+MERGE_TRADE_ORDERS_SQL = """
+SELECT account_id, instrument, instrument_type, order_type, order_side, quantity, filled_quantity,
+  price, commission, status, submission_time, currency, exchange,
+  min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at, count(*) AS deliveries
+FROM trade_orders GROUP BY ALL"""
+
+HOURLY_ORDER_FLOW_SQL = """
+SELECT exchange, time_bucket(INTERVAL 1 HOUR, submission_time) AS window_start,
+  time_bucket(INTERVAL 1 HOUR, submission_time) + INTERVAL 1 HOUR AS window_end,
+  count(*) AS orders,
+  count(*) FILTER (WHERE status IN ('Filled', 'PartiallyFilled')) AS executed,
+  coalesce(sum(filled_quantity) FILTER (WHERE status IN ('Filled', 'PartiallyFilled')), 0)::BIGINT AS filled_shares,
+  round_even(coalesce(sum(commission) FILTER (WHERE status IN ('Filled', 'PartiallyFilled')), 0), 2)::DECIMAL(38, 2) AS commission
+FROM trade_orders WHERE submission_time IS NOT NULL GROUP BY ALL"""
