@@ -71,11 +71,10 @@ def split_fields(line: Column) -> Column:
     A field wrapped in double quotes may hold ';'; doubled quotes inside it
     stand for one. Empty fields are empty strings.
     """
-    raw = F.when(line.contains('"'), F.split(line, _SEP_OUTSIDE_QUOTES, -1)).otherwise(
-        F.split(line, ";", -1))
-    return F.transform(raw, lambda f: F.when(
+    quoted = F.transform(F.split(line, _SEP_OUTSIDE_QUOTES, -1), lambda f: F.when(
         f.rlike(r'^".*"$') & (F.length(f) >= 2),
         F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ";", -1))
 
 
 def quote_field(c: Column) -> Column:

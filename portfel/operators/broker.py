@@ -20,6 +20,7 @@ and "a bad line rejects its file" needs no further shuffle.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -130,14 +131,17 @@ def checked_lines(exports: DataFrame) -> DataFrame:
     ``path``; ``loads`` is true when the file has the header and no rejected
     line. Rows with ``is_data`` false are preamble, header and blank lines.
 
-    The typed lines are checkpointed into the session's checkpoint folder:
-    each line is typed once, and filters on the reject reason read the stored
+    The typed lines are checkpointed into the session's checkpoint folder
+    (persisted while the checkpoint is written, so they are computed once),
+    and filters on the reject reason read the stored
     column instead of being rewritten into copies of the whole typing
     expression. The checkpoint keeps the partitioning by path, so the
     per-file window needs no further shuffle.
     """
     checkpoint_root(exports.sparkSession)
-    typed = typed_lines(file_lines(export_files(exports))).checkpoint(eager=True)
+    computed = typed_lines(file_lines(export_files(exports))).persist(StorageLevel.MEMORY_AND_DISK)
+    typed = computed.checkpoint(eager=True)
+    computed.unpersist()
     per_file = Window.partitionBy("path")
     return typed.withColumn("bad_lines", F.count("reason").over(per_file)).withColumn(
         "loads", F.col("header_line").isNotNull() & (F.col("bad_lines") == 0))

@@ -42,11 +42,23 @@ def text_lines(text: Column) -> Column:
     return F.split(F.regexp_replace(text, "\r\\z", ""), "\r?\n", -1)
 
 
+def file_partitions(exports: DataFrame) -> int:
+    """How many partitions to spread export files over.
+
+    Typing a line costs far more than its bytes suggest, so the count is
+    fixed rather than left to adaptive coalescing by shuffle size: at least
+    the configured shuffle partitions, and at least as many as the input has.
+    """
+    spark = exports.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, exports.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+
+
 def export_files(exports: DataFrame) -> DataFrame:
     """One row per file, hash-partitioned by path: account, encoding, header line, raw lines."""
     lines = text_lines(decode_export(F.col("content")))
     pos = F.array_position(F.col("raw_lines"), HEADER).cast("int")
-    files = exports.repartition("path").select(
+    files = exports.repartition(file_partitions(exports), "path").select(
         "path", "modification_time",
         account_of(F.col("path")).alias("account"),
         F.when(has_utf8_bom(F.col("content")), F.lit("utf-8")).otherwise(F.lit("windows-1250"))
