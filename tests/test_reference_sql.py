@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from portfel.plans import positions as p
+from portfel.sources.tables import trade_orders
+from portfel.streaming.jobs import flow_table
 from tests.conftest import tables_dir
 from tests.reference import difference, duck, rows_of_duck, rows_of_spark
 
@@ -25,6 +27,8 @@ CASES = [
     ("late_order_arrivals", p.late_order_arrivals, p.LATE_ORDER_ARRIVALS_SQL),
     ("top_traded_instruments", p.top_traded_instruments, p.TOP_TRADED_INSTRUMENTS_SQL),
     ("merge_trade_orders", p.merge_trade_orders, p.MERGE_TRADE_ORDERS_SQL),
+    ("hourly_order_flow", lambda spark, root: flow_table(trade_orders(spark, root)),
+     p.HOURLY_ORDER_FLOW_SQL),
 ]
 
 
