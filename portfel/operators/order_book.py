@@ -22,13 +22,13 @@ def account_order_book(lines: DataFrame) -> DataFrame:
     """Upsert canonical export lines into one row per order, the newest export winning.
 
     ``lines`` carries the canonical columns plus path, line_no,
-    modification_time and the exact price and commission. The lines are
-    hash-partitioned once by the order key; the per-file and per-order
-    aggregates both reuse that partitioning, so there is a single shuffle.
+    modification_time and the exact price and commission. Both steps are
+    aggregations that combine on the map side: repeats of an order within
+    and across files collapse before any shuffle, so an order copied into
+    many exports never lands all its copies in one task.
     """
     newest = F.struct("modification_time", "path", "line_no", *STATE_COLUMNS)
-    per_file = (lines.repartition(*ORDER_KEY)
-                .groupBy(*ORDER_KEY, "path").agg(F.max(newest).alias("latest")))
+    per_file = lines.groupBy(*ORDER_KEY, "path").agg(F.max(newest).alias("latest"))
     book = per_file.groupBy(*ORDER_KEY).agg(
         F.max("latest").alias("latest"),
         F.count(F.lit(1)).alias("files"),
