@@ -224,3 +224,40 @@ def quote_books(rows) -> tuple[list, list]:
         if loads:
             quotes.extend(typed)
     return inventory, quotes
+
+
+def _r0(x):
+    return None if x is None else float(round(x)) + 0.0
+
+
+def _r2(x):
+    return None if x is None else _r0(x * 100) / 100
+
+
+def upside_rows(targets, quotes, budget=10000.0, rate=0.039, minimum=5.0):
+    """Upside rows (instrument, net_profit, pct_change, upside, actual_price, quantity,
+    created_by, created_at) of targets against the latest session of canonical quotes."""
+    session = max((q[2] for q in quotes), default=None)
+    closes = {}
+    for q in quotes:
+        if q[2] == session:
+            closes.setdefault(q[3], []).append(q[7])
+    out = []
+    for instrument, upside, by, at in targets:
+        for price in closes.get(instrument, [None]):
+            qty = _r0(budget / price) if price not in (None, 0) else None
+            pv = _r2(qty * price) if qty is not None else None
+            sv = _r2(qty * upside) if qty is not None and upside is not None else None
+
+            def fee(v):
+                if v is None:
+                    return None
+                return _r2(v * rate) if v * rate > minimum else _r2(minimum)
+            cb = _r2(pv + fee(pv)) if pv is not None else None
+            npr = _r2(sv - fee(sv)) if sv is not None else None
+            tb = _r2(npr - cb) if None not in (npr, cb) else None
+            ta = _r2(tb * 0.19) if tb is not None else None
+            net = _r0(npr - cb - ta) if None not in (npr, cb, ta) else None
+            pct = _r2((tb / cb) * 100) if tb is not None and cb not in (None, 0) else None
+            out.append((instrument, net, pct, upside, price, qty, by, at))
+    return out

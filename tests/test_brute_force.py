@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -63,3 +64,17 @@ def test_quote_inventory(spark, quote_expected):
 def test_quotes(spark, quote_expected):
     got = rows_of_spark(market.normalize_quotes(spark, tables_dir("odd")))
     assert got == counter(quote_expected[1])
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_upside_report(spark, scale):
+    root = tables_dir(scale)
+    cells = spark.read.parquet(f"{root}/quote_sheet_rows.parquet").collect()
+    _, quotes = bf.quote_books([(r.workbook, r.sheet, r.row_no, r.cells) for r in cells])
+    targets = [tuple(r) for r in spark.read.parquet(f"{root}/price_targets.parquet").collect()]
+    got = market.upside_report(spark, root)
+    assert rows_of_spark(got) == counter(bf.upside_rows(targets, quotes))
+    ordered = [(r.instrument, r.created_by, r.created_at) for r in got.collect()]
+    key = [(i is not None, i or "", b is not None, b or "", a is not None, a or dt.date.min)
+           for i, b, a in ordered]
+    assert key == sorted(key)
