@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portfel.functions.clock import HOUR_MICROS, DAY_MICROS, micros_between, warsaw_month
-from portfel.functions.money import exact_r2_decimal
+from portfel.functions.money import exact_r2_decimal, order_commission
 from portfel.operators.profit import executed_orders, order_value
 from portfel.operators.ranking import top_with_ties
 
@@ -83,6 +83,22 @@ def approx_order_value_quantiles(orders: DataFrame, accuracy: int = 1000) -> Dat
         F.col("q")[2].alias("p99_value"))
 
 
+def fee_schedule_comparison(orders: DataFrame, rate: float, minimum: float) -> DataFrame:
+    """Commission each account paid on executed orders, and what another fee schedule would charge.
+
+    Both totals are exact sums rounded half to even at two places; the
+    alternative fee is price x filled x ``rate``, at least ``minimum`` (a
+    missing price counts as 0, so the minimum applies).
+    """
+    alternative = order_commission(F.col("price"), F.col("filled_quantity"), rate, minimum)
+    totals = executed_orders(orders).groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("executed_orders"),
+        exact_r2_decimal(F.sum("commission")).alias("current_commission"),
+        exact_r2_decimal(F.sum(alternative)).alias("alternative_commission"))
+    return totals.withColumn(
+        "saving", (F.col("current_commission") - F.col("alternative_commission")).cast("decimal(38,2)"))
+
+
 def order_deliveries(orders: DataFrame) -> DataFrame:
     """Collapse deliveries into one row per distinct order with landing range and count."""
     return orders.groupBy(*ORDER_IDENTITY).agg(

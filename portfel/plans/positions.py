@@ -79,6 +79,12 @@ def profit_report_alt_fees(spark: SparkSession, root: str) -> DataFrame:
     return profit.profit_report(orders, ACCOUNT_POSITION)
 
 
+def fee_schedule_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Per account, commission paid on executed orders and under the comparison broker's schedule."""
+    return ops.fee_schedule_comparison(trade_orders(spark, root), ALT_COMMISSION_RATE,
+                                       ALT_COMMISSION_MINIMUM)
+
+
 def positions_without_cost(spark: SparkSession, root: str) -> DataFrame:
     """Positions with executed sales but no executed purchases, which cannot be valued."""
     sells = F.col("order_side") == profit.SELL
@@ -268,6 +274,16 @@ SELECT account_id, instrument, instrument_type, order_type, order_side, quantity
   min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at, count(*) AS deliveries
 FROM trade_orders GROUP BY ALL"""
 
+FEE_SCHEDULE_COMPARISON_SQL = """
+SELECT account_id, count(*) AS executed_orders,
+  round_even(sum(commission), 2)::DECIMAL(38, 2) AS current_commission,
+  round_even(sum(greatest(coalesce(price, 0) * filled_quantity * 0.0019, 3.00)), 2)::DECIMAL(38, 2)
+    AS alternative_commission,
+  (round_even(sum(commission), 2)::DECIMAL(38, 2)
+   - round_even(sum(greatest(coalesce(price, 0) * filled_quantity * 0.0019, 3.00)), 2)::DECIMAL(38, 2))::DECIMAL(38, 2)
+    AS saving
+FROM trade_orders WHERE status IN ('Filled', 'PartiallyFilled') GROUP BY account_id"""
+
 HOURLY_ORDER_FLOW_SQL = """
 SELECT exchange, time_bucket(INTERVAL 1 HOUR, submission_time) AS window_start,
   time_bucket(INTERVAL 1 HOUR, submission_time) + INTERVAL 1 HOUR AS window_end,

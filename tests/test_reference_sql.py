@@ -27,6 +27,7 @@ CASES = [
     ("late_order_arrivals", p.late_order_arrivals, p.LATE_ORDER_ARRIVALS_SQL),
     ("top_traded_instruments", p.top_traded_instruments, p.TOP_TRADED_INSTRUMENTS_SQL),
     ("merge_trade_orders", p.merge_trade_orders, p.MERGE_TRADE_ORDERS_SQL),
+    ("fee_schedule_comparison", p.fee_schedule_comparison, p.FEE_SCHEDULE_COMPARISON_SQL),
     ("hourly_order_flow", lambda spark, root: flow_table(trade_orders(spark, root)),
      p.HOURLY_ORDER_FLOW_SQL),
 ]
