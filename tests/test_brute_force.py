@@ -78,3 +78,25 @@ def test_upside_report(spark, scale):
     key = [(i is not None, i or "", b is not None, b or "", a is not None, a or dt.date.min)
            for i, b, a in ordered]
     assert key == sorted(key)
+
+
+def test_account_order_book(spark, expected):
+    rows = spark.read.parquet(f"{tables_dir('odd')}/order_exports.parquet").select(
+        "path", "modification_time").collect()
+    landed = {r.path: r.modification_time for r in rows}
+    book = {}
+    for line in expected[1]:
+        if line["reason"] is not None:
+            continue
+        key = (line["account"], line["instrument"], line["order_side"], line["order_type"],
+               line["quantity"], line["price"], line["submission_time"])
+        rank = (landed[line["path"]], line["path"], line["line_no"])
+        state = (line["status"], line["filled_quantity"], line["commission"], line["currency"],
+                 line["exchange"])
+        entry = book.setdefault(key, {"best": None, "paths": set()})
+        entry["paths"].add(line["path"])
+        if entry["best"] is None or rank > entry["best"][0]:
+            entry["best"] = (rank, state)
+    want = [key + e["best"][1] + (len(e["paths"]), min(e["paths"])) for key, e in book.items()]
+    got = exports.account_order_book(spark, tables_dir("odd"))
+    assert rows_of_spark(got) == counter(want)
