@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from portfel.functions.money import exact_r2_decimal
 from portfel.operators import broker, profit
-from portfel.operators.orders import merge_order_deliveries, order_deliveries
+from portfel.operators.orders import ORDER_IDENTITY, order_deliveries
 from portfel.operators.quotes import QUOTE_COLUMNS, latest_session, quote_books_of
 from portfel.operators.upside import REPORT_COLUMNS, upside_report
 from portfel.streaming.tables import BatchFolders, VersionedTable
@@ -55,22 +55,29 @@ class StreamOutput:
 def order_dedup(orders: DataFrame, out: StreamOutput, available_now: bool = True) -> StreamingQuery:
     """Upsert each batch of order deliveries into the merged order table.
 
-    The merged table keeps each distinct order once with its first and last
-    landing time and delivery count; batches merge in any order to the same
-    table.
+    A streaming aggregation keyed by the order identity keeps each order's
+    first and last landing time and delivery count in the state store; each
+    batch appends only the orders it changed, with their updated totals, to
+    a change table keyed by batch id. Work per batch grows with the batch,
+    not with the table, and a re-run batch replaces its own changes.
     """
-    merged = VersionedTable(out.table("orders"))
-    schema = order_deliveries(orders).schema
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        current = merged.read(batch.sparkSession, schema, before=batch_id)
-        merged.write(merge_order_deliveries(current, batch), batch_id)
-
-    return _start(orders.writeStream.foreachBatch(merge), out.checkpoint, available_now)
+    changes = BatchFolders(out.table("order_changes"))
+    writer = order_deliveries(orders).writeStream.outputMode("update").foreachBatch(
+        lambda batch, batch_id: changes.write(batch, batch_id))
+    return _start(writer, out.checkpoint, available_now)
 
 
 def merged_orders(spark: SparkSession, out: StreamOutput, schema: StructType) -> DataFrame:
-    return VersionedTable(out.table("orders")).read(spark, schema)
+    """The merged order table: each order's newest totals from the change table.
+
+    Totals only grow from batch to batch (earliest landing, latest landing,
+    count), so the newest state of an order is the min / max over its changes.
+    """
+    changes = BatchFolders(out.table("order_changes")).read(spark, schema)
+    return changes.groupBy(*ORDER_IDENTITY).agg(
+        F.min("first_loaded_at").alias("first_loaded_at"),
+        F.max("last_loaded_at").alias("last_loaded_at"),
+        F.max("deliveries").alias("deliveries"))
 
 
 POSITION_KEYS = ["account_id", "instrument"]

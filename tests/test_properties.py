@@ -49,3 +49,14 @@ def test_summary_totals_equal_report_sums(spark, rows):
         total = sum(Decimal(str(r.total_commission)) for r in mine)
         assert Decimal(str(row.commission_total)) == total
         assert row.instruments_without_cost == sum(r.net_profit is None for r in mine)
+
+
+def test_merging_a_batch_twice_only_raises_counts(spark, small_tables):
+    from portfel.operators.orders import merge_order_deliveries, order_deliveries
+    from portfel.sources.tables import trade_orders
+    batch = trade_orders(spark, small_tables)
+    once = merge_order_deliveries(order_deliveries(batch.limit(0)), batch)
+    twice = merge_order_deliveries(once, batch)
+    assert rows_of_spark(once) == rows_of_spark(order_deliveries(batch))
+    doubled = once.withColumn("deliveries", F.col("deliveries") * 2)
+    assert rows_of_spark(twice) == rows_of_spark(doubled)
