@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portfel.operators import broker, profit
+from portfel.operators import profit
 from portfel.operators.broker import CANONICAL_COLUMNS
 from portfel.operators.orders import order_deliveries
 from portfel.operators.quotes import quote_books_of
 from portfel.session import fresh_folder
-from portfel.sources.tables import (ORDER_EXPORTS, QUOTE_SHEET_ROWS, TRADE_ORDERS, order_exports,
-                                    price_targets, read_table, table_glob)
+from portfel.sources.tables import (ORDER_EXPORTS, QUOTE_SHEET_ROWS, TRADE_ORDERS, price_targets,
+                                    read_table, table_glob)
 from portfel.streaming import jobs
 from portfel.streaming.tables import BatchFolders, VersionedTable
 
@@ -57,8 +57,7 @@ def streaming_export_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream landed export files into the canonical order and rejects tables."""
     out = jobs.StreamOutput(fresh_folder(spark, "export-ingest"))
     _run(jobs.export_ingest(_stream(spark, root, ORDER_EXPORTS), out))
-    schema = broker.loaded_orders(broker.checked_lines(order_exports(spark, root).limit(0))).schema
-    return BatchFolders(out.table("orders")).read(spark, schema).select(*CANONICAL_COLUMNS)
+    return BatchFolders(out.table("orders")).read(spark).select(*CANONICAL_COLUMNS)
 
 
 def streaming_quote_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -57,7 +57,10 @@ class BatchFolders:
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.folder}/batch={batch_id}")
 
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+    def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
+        """All batches; with no ``schema`` it is taken from the written files."""
+        if schema is None:
+            return spark.read.parquet(self.folder).drop("batch")
         try:
             return spark.read.schema(schema).parquet(self.folder).select(*schema.fieldNames())
         except Exception as err:
