@@ -125,7 +125,7 @@ def reject_reason() -> Column:
 
 
 def checked_lines(exports: DataFrame) -> DataFrame:
-    """Every line of every export with typed values, reject reason and file verdict.
+    """Every line of every export with typed values, reject reason and file outcome.
 
     ``bad_lines`` and ``loads`` are per-file values from a window over
     ``path``; ``loads`` is true when the file has the header and no rejected

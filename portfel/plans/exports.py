@@ -15,7 +15,7 @@ BOOK_COLUMNS = ORDER_KEY + ["status", "filled_quantity", "commission", "currency
 
 
 def checked_exports(spark: SparkSession, root: str) -> DataFrame:
-    """Every line of every export file, decoded, typed and validated, with its file's verdict."""
+    """Every line of every export file, decoded, typed and validated, with its file's outcome."""
     return broker.checked_lines(order_exports(spark, root))
 
 

@@ -15,7 +15,7 @@ from portfel.sources.tables import price_targets, quote_sheet_rows, trade_orders
 
 
 def quote_books(spark: SparkSession, root: str) -> QuoteBooks:
-    """Header bindings, checked rows and workbook verdicts of the landed quote cell rows."""
+    """Header bindings, checked rows and workbook outcomes of the landed quote cell rows."""
     return quote_books_of(quote_sheet_rows(spark, root))
 
 

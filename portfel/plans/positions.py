@@ -132,7 +132,7 @@ def merge_trade_orders(spark: SparkSession, root: str) -> DataFrame:
     return ops.order_deliveries(trade_orders(spark, root))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating
+# DuckDB SQL (tables registered as views under their names) stating
 # what the queries above return; tests compare the Spark results with these.
 
 def _r2(x: str) -> str:

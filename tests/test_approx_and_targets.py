@@ -12,7 +12,7 @@ from portfel.plans import market, positions
 from portfel.sources.tables import trade_orders
 from tests import brute_force as bf
 from tests.conftest import tables_dir
-from tests.reference import _cell, rows_of_spark
+from tests.duck_compare import _cell, rows_of_spark
 
 
 def test_distinct_accounts_within_bounds(spark):

@@ -11,6 +11,7 @@ from portfel.functions.clock import warsaw_time_parts
 from portfel.operators import broker
 from tests.test_export_profit import HEADER, export_rows
 
+# Export paths and order lines below are made up for the test.
 PATH = "landing/broker/000000000001/historia_zlecen_20250601_01.csv"
 GOOD = "Zrealizowane;AAPL;NASDAQ;K;100;100;10;USD;;01.05.2025 15:09:10"
 

@@ -10,7 +10,7 @@ import pytest
 from portfel.plans import exports, market
 from tests import brute_force as bf
 from tests.conftest import tables_dir
-from tests.reference import _cell, rows_of_spark
+from tests.duck_compare import _cell, rows_of_spark
 
 
 @pytest.fixture(scope="module")

@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Each query with a DuckDB statement returns the same rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from portfel.plans import positions as p
 from portfel.sources.tables import trade_orders
 from portfel.streaming.jobs import flow_table
 from tests.conftest import tables_dir
-from tests.reference import difference, duck, rows_of_duck, rows_of_spark
+from tests.duck_compare import difference, duck, rows_of_duck, rows_of_spark
 
 CASES = [
     ("executed_orders", p.executed_orders, p.EXECUTED_ORDERS_SQL),
@@ -35,7 +35,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
 @pytest.mark.parametrize("name, query, sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, scale, name, query, sql):
+def test_matches_duckdb_sql(spark, scale, name, query, sql):
     root = tables_dir(scale)
     got = rows_of_spark(query(spark, root))
     want = rows_of_duck(duck(root), sql)

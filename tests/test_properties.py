@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from portfel.operators import profit
 from portfel.operators.orders import merge_order_deliveries, order_deliveries
 from portfel.sources.tables import trade_orders
-from tests.reference import rows_of_spark
+from tests.duck_compare import rows_of_spark
 
 SCHEMA = ("account_id bigint, instrument string, order_side string, filled_quantity bigint, "
           "price decimal(12,4), commission decimal(27,7), status string, submission_time timestamp")

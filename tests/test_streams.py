@@ -12,7 +12,7 @@ from portfel.session import fresh_folder
 from portfel.sources.tables import order_exports, trade_orders
 from portfel.streaming import jobs
 from portfel.streaming.tables import BatchFolders, VersionedTable
-from tests.reference import rows_of_spark
+from tests.duck_compare import rows_of_spark
 
 SLICES = 4
 

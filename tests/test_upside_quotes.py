@@ -42,6 +42,7 @@ def test_target_without_quote_keeps_its_row(spark):
 POLISH = [pl for _, pl, _ in SHEET_COLUMNS]
 
 
+# Quote sheet rows below are made up for the test.
 def data_row(date="2025-12-01", name="ARK", close="42.306", volume="5190", open_pos="0"):
     return [date, name, "QZ0000000001", "PLN", "40.841", "42.688", "40.379", close, "2.9075",
             volume, "27", "219.5681", open_pos, "0", "0.1"]
@@ -57,7 +58,7 @@ def books_of(spark, cell_rows):
     return quote_books_of(df)
 
 
-def test_workbook_verdicts(spark):
+def test_workbook_outcomes(spark):
     reordered = POLISH[::-1]
     cells = (
         workbook("good", POLISH, [data_row(), data_row(name="  VEN ")])
