@@ -60,11 +60,6 @@ def decode_export(content: Column) -> Column:
     return F.when(has_utf8_bom(content), utf8).otherwise(decode_windows_1250(content))
 
 
-def split_lines(text: Column) -> Column:
-    """Split text at LF and drop one trailing CR from each line."""
-    return F.transform(F.split(text, "\n", -1), lambda x: F.regexp_replace(x, "\r\\z", ""))
-
-
 def split_fields(line: Column) -> Column:
     """Split a ';'-separated line into fields.
 

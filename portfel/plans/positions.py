@@ -285,8 +285,8 @@ SELECT account_id, count(*) AS executed_orders,
 FROM trade_orders WHERE status IN ('Filled', 'PartiallyFilled') GROUP BY account_id"""
 
 HOURLY_ORDER_FLOW_SQL = """
-SELECT exchange, time_bucket(INTERVAL 1 HOUR, submission_time) AS window_start,
-  time_bucket(INTERVAL 1 HOUR, submission_time) + INTERVAL 1 HOUR AS window_end,
+SELECT exchange, to_timestamp((epoch_us(submission_time) // 3600000000) * 3600) AS window_start,
+  to_timestamp((epoch_us(submission_time) // 3600000000) * 3600 + 3600) AS window_end,
   count(*) AS orders,
   count(*) FILTER (WHERE status IN ('Filled', 'PartiallyFilled')) AS executed,
   coalesce(sum(filled_quantity) FILTER (WHERE status IN ('Filled', 'PartiallyFilled')), 0)::BIGINT AS filled_shares,

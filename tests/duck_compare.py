@@ -14,7 +14,8 @@ TABLES = ["trade_orders", "order_exports", "quote_sheet_rows", "price_targets"]
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A zone with a half-hour offset, so a statement that depends on the session zone shows up.
+    con.execute("SET TimeZone = 'Asia/Kolkata'")
     for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
     return con

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from portfel.operators import broker, profit
 from portfel.operators.orders import order_deliveries
 from portfel.session import fresh_folder
-from portfel.sources.tables import order_exports, trade_orders
+from portfel.operators.quotes import latest_session, quote_books_of
+from portfel.operators.upside import upside_report
+from portfel.sources.tables import order_exports, price_targets, quote_sheet_rows, trade_orders
 from portfel.streaming import jobs
 from portfel.streaming.tables import BatchFolders, VersionedTable
 from tests.duck_compare import rows_of_spark
@@ -85,3 +87,17 @@ def test_export_ingest_stream(spark, odd_tables):
     got_rejects = BatchFolders(out.table("rejects")).read(spark, want_rejects.schema)
     assert rows_of_spark(got_orders) == rows_of_spark(want_orders)
     assert rows_of_spark(got_rejects) == rows_of_spark(want_rejects)
+
+
+def test_quote_ingest_stream(spark, odd_tables):
+    rows = quote_sheet_rows(spark, odd_tables).cache()
+    targets = price_targets(spark, odd_tables)
+    books = quote_books_of(rows)
+    out = stream_twice(spark, rows, "workbook",
+                       lambda stream, out: jobs.quote_ingest(stream, targets, out))
+    jobs.flush_quotes(spark, out, rows.schema, targets)
+    assert rows_of_spark(jobs.quote_tables(spark, out, books.quotes.schema)) == rows_of_spark(books.quotes)
+    got_rejects = VersionedTable(out.table("rejects")).read(spark, books.rejects.schema)
+    assert rows_of_spark(got_rejects) == rows_of_spark(books.rejects)
+    want_upside = upside_report(targets, latest_session(books.quotes))
+    assert rows_of_spark(jobs.upside_table(spark, out, want_upside.schema)) == rows_of_spark(want_upside)
