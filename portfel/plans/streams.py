@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portfel.operators import profit
 from portfel.operators.broker import CANONICAL_COLUMNS
 from portfel.operators.orders import order_deliveries
 from portfel.operators.quotes import quote_books_of
@@ -49,8 +48,7 @@ def streaming_profit_report(spark: SparkSession, root: str) -> DataFrame:
     """Stream orders into per-position state and keep the profit report current."""
     out = jobs.StreamOutput(fresh_folder(spark, "profit-stream"))
     _run(jobs.profit_upkeep(_stream(spark, root, TRADE_ORDERS), out))
-    static = profit.profit_report(read_table(spark, root, TRADE_ORDERS), jobs.POSITION_KEYS)
-    return VersionedTable(out.table("report")).read(spark, static.schema)
+    return jobs.profit_report_table(spark, out, read_table(spark, root, TRADE_ORDERS).schema)
 
 
 def streaming_export_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -83,29 +83,61 @@ def merged_orders(spark: SparkSession, out: StreamOutput, schema: StructType) ->
 POSITION_KEYS = ["account_id", "instrument"]
 
 
-def profit_upkeep(orders: DataFrame, out: StreamOutput, available_now: bool = True) -> StreamingQuery:
-    """Keep exact per-position sums as streaming state; rewrite report and summary per batch.
-
-    Every account seen forms a group even without executed orders, so the
-    summary lists it with zero totals.
-    """
-    sums = profit.position_sums(
+def position_changes(orders: DataFrame) -> DataFrame:
+    """Exact sums per position, counting executed orders; every account seen forms a group."""
+    return profit.position_sums(
         orders, POSITION_KEYS, extra=[F.count(F.when(profit.is_executed(), 1)).alias("executed")],
         only=profit.is_executed())
-    report_table = VersionedTable(out.table("report"))
-    summary_table = VersionedTable(out.table("summary"))
+
+
+def profit_upkeep(orders: DataFrame, out: StreamOutput, available_now: bool = True) -> StreamingQuery:
+    """Keep exact per-position sums as streaming state; append changed positions per batch.
+
+    The state store holds each position's exact sums. Each batch receives only
+    the positions its orders touched, with their full updated sums, computes
+    their measures (a position's measures depend on its own sums alone) and
+    appends them to a change table keyed by batch id. Work per batch grows
+    with the batch, not with the number of positions; a re-run batch replaces
+    its own changes. ``profit_report_table`` and ``profit_summary_table``
+    read the current state.
+    """
+    changes = BatchFolders(out.table("position_changes"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        measures = profit.measures_from_sums(batch.filter(F.col("executed") > 0))
-        report_table.write(measures.select(*POSITION_KEYS, *profit.REPORT_MEASURES), batch_id)
-        accounts = batch.select("account_id").distinct()
-        summary = profit.summary_from_measures(measures, ["account_id"], members=accounts)
-        summary_table.write(summary, batch_id)
+        changes.write(profit.measures_from_sums(batch), batch_id)
 
-    writer = sums.writeStream.outputMode("complete").foreachBatch(publish)
+    writer = position_changes(orders).writeStream.outputMode("update").foreachBatch(publish)
     return _start(writer, out.checkpoint, available_now)
 
 
+def current_positions(spark: SparkSession, out: StreamOutput, orders_schema: StructType) -> DataFrame:
+    """Each position's measures as of the newest batch that changed it.
+
+    The newest change of a position holds its full sums, so one aggregation
+    over the change table (combined map-side per position) gives the state.
+    """
+    empty = spark.createDataFrame([], orders_schema)
+    schema = profit.measures_from_sums(position_changes(empty)).schema
+    changes = BatchFolders(out.table("position_changes")).read_with_batch(spark, schema)
+    values = [c for c in schema.fieldNames() if c not in POSITION_KEYS]
+    newest = changes.groupBy(*POSITION_KEYS).agg(
+        F.max_by(F.struct(*values), BatchFolders.BATCH).alias("p"))
+    return newest.select(*POSITION_KEYS, "p.*")
+
+
+def profit_report_table(spark: SparkSession, out: StreamOutput, orders_schema: StructType) -> DataFrame:
+    """The current profit report: positions with executed orders and their measures."""
+    positions = current_positions(spark, out, orders_schema)
+    return positions.filter(F.col("executed") > 0).select(*POSITION_KEYS, *profit.REPORT_MEASURES)
+
+
+def profit_summary_table(spark: SparkSession, out: StreamOutput, orders_schema: StructType) -> DataFrame:
+    """The current per-account summary, listing every account seen with zero totals if idle."""
+    positions = current_positions(spark, out, orders_schema)
+    return profit.summary_from_measures(positions.filter(F.col("executed") > 0), ["account_id"],
+                                        members=positions.select("account_id").distinct())
+
+
 def flow_table(orders: DataFrame, lateness: str | None = None) -> DataFrame:
     """Orders, executed orders, filled shares and their commission per exchange and UTC hour."""
     timed = orders.filter(F.col("submission_time").isNotNull())

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 VERSION = "version"
 
@@ -51,6 +51,8 @@ class VersionedTable:
 class BatchFolders:
     """An append-only table with one sub-folder per batch; a re-run batch replaces its own."""
 
+    BATCH = "batch"
+
     def __init__(self, folder: str):
         self.folder = folder.rstrip("/")
 
@@ -67,3 +69,13 @@ class BatchFolders:
             if "PATH_NOT_FOUND" in str(err):
                 return spark.createDataFrame([], schema)
             raise
+
+    def read_with_batch(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """All batches with the id of the batch that wrote each row as ``batch``."""
+        with_batch = StructType(schema.fields + [StructField(self.BATCH, LongType())])
+        try:
+            return spark.read.schema(with_batch).parquet(self.folder)
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err):
+                return spark.createDataFrame([], with_batch)
+            raise

@@ -62,11 +62,11 @@ def test_order_dedup_stream(spark, odd_orders):
 def test_profit_stream(spark, odd_orders):
     out = stream_twice(spark, odd_orders, "loaded_at", jobs.profit_upkeep)
     want = profit.profit_report(odd_orders, jobs.POSITION_KEYS)
-    got = VersionedTable(out.table("report")).read(spark, want.schema)
+    got = jobs.profit_report_table(spark, out, odd_orders.schema)
     assert rows_of_spark(got) == rows_of_spark(want)
     members = odd_orders.select("account_id").distinct()
     want_summary = profit.portfolio_summary(odd_orders, jobs.POSITION_KEYS, ["account_id"], members)
-    got_summary = VersionedTable(out.table("summary")).read(spark, want_summary.schema)
+    got_summary = jobs.profit_summary_table(spark, out, odd_orders.schema)
     assert rows_of_spark(got_summary) == rows_of_spark(want_summary)
 
 
