@@ -17,7 +17,7 @@ from portfel.session import fresh_folder
 from portfel.sources.tables import (ORDER_EXPORTS, QUOTE_SHEET_ROWS, TRADE_ORDERS, price_targets,
                                     read_table, table_glob)
 from portfel.streaming import jobs
-from portfel.streaming.tables import BatchFolders, VersionedTable
+from portfel.streaming.tables import BatchFolders
 
 # Event-time lateness allowed before an hourly flow window closes.
 FLOW_LATENESS = "2 hours"
@@ -73,7 +73,7 @@ def hourly_order_flow(spark: SparkSession, root: str) -> DataFrame:
     """Stream orders into hourly flow per exchange; late rows count in their own window."""
     out = jobs.StreamOutput(fresh_folder(spark, "order-flow"))
     _run(jobs.order_flow(_stream(spark, root, TRADE_ORDERS), out))
-    return VersionedTable(out.table("flow")).read(spark, _flow_schema(spark, root))
+    return jobs.flow_now(spark, out, _flow_schema(spark, root))
 
 
 def watermarked_order_flow(spark: SparkSession, root: str) -> DataFrame:

@@ -161,22 +161,36 @@ def order_flow(orders: DataFrame, out: StreamOutput, lateness: str | None = None
     """Hourly order flow per exchange, updated as rows arrive.
 
     Without ``lateness`` every row counts in its own window however late it
-    lands, and each batch publishes the full table. With ``lateness``, a
-    window is closed once the event-time watermark passes its end by that
-    allowance; rows arriving later are dropped, and closed windows are
-    appended to the output exactly once.
+    lands: each batch appends only the windows it changed, with their full
+    updated totals, to a change table keyed by batch id (``flow_now`` reads
+    the current table). With ``lateness``, a window is closed once the
+    event-time watermark passes its end by that allowance; rows arriving
+    later are dropped, and closed windows are appended to the output exactly
+    once.
     """
     shaped = flow_table(orders, lateness)
     if lateness:
         writer = shaped.writeStream.outputMode("append").format("parquet").option(
             "path", out.table("flow"))
         return _start(writer, out.checkpoint, available_now)
-    table = VersionedTable(out.table("flow"))
-    writer = shaped.writeStream.outputMode("complete").foreachBatch(
-        lambda batch, batch_id: table.write(batch, batch_id))
+    changes = BatchFolders(out.table("flow_changes"))
+    writer = shaped.writeStream.outputMode("update").foreachBatch(
+        lambda batch, batch_id: changes.write(batch, batch_id))
     return _start(writer, out.checkpoint, available_now)
 
 
+FLOW_KEYS = ["exchange", "window_start"]
+
+
+def flow_now(spark: SparkSession, out: StreamOutput, schema: StructType) -> DataFrame:
+    """The current hourly flow: each window's totals from the newest batch that changed it."""
+    changes = BatchFolders(out.table("flow_changes")).read_with_batch(spark, schema)
+    values = [c for c in schema.fieldNames() if c not in FLOW_KEYS]
+    newest = changes.groupBy(*FLOW_KEYS).agg(
+        F.max_by(F.struct(*values), BatchFolders.BATCH).alias("w"))
+    return newest.select(*FLOW_KEYS, "w.*").select(*schema.fieldNames())
+
+
 # --- broker export files --------------------------------------------------------
 
 def export_ingest(exports: DataFrame, out: StreamOutput, available_now: bool = True) -> StreamingQuery:

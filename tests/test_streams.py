@@ -73,7 +73,7 @@ def test_profit_stream(spark, odd_orders):
 def test_hourly_flow_stream(spark, odd_orders):
     out = stream_twice(spark, odd_orders, "loaded_at", jobs.order_flow)
     want = jobs.flow_table(odd_orders)
-    got = VersionedTable(out.table("flow")).read(spark, want.schema)
+    got = jobs.flow_now(spark, out, want.schema)
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
