@@ -20,7 +20,7 @@ from portfel.operators import broker, profit
 from portfel.operators.orders import ORDER_IDENTITY, order_deliveries
 from portfel.operators.quotes import QUOTE_COLUMNS, latest_session, quote_books_of
 from portfel.operators.upside import REPORT_COLUMNS, upside_report
-from portfel.streaming.tables import BatchFolders, VersionedTable
+from portfel.streaming.tables import BatchFolders, ChangeTable, VersionedTable
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType,
@@ -101,28 +101,20 @@ def profit_upkeep(orders: DataFrame, out: StreamOutput, available_now: bool = Tr
     its own changes. ``profit_report_table`` and ``profit_summary_table``
     read the current state.
     """
-    changes = BatchFolders(out.table("position_changes"))
+    changes = ChangeTable(out.table("positions"), POSITION_KEYS)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        changes.write(profit.measures_from_sums(batch), batch_id)
+        changes.write(batch.sparkSession, profit.measures_from_sums(batch), batch_id)
 
     writer = position_changes(orders).writeStream.outputMode("update").foreachBatch(publish)
     return _start(writer, out.checkpoint, available_now)
 
 
 def current_positions(spark: SparkSession, out: StreamOutput, orders_schema: StructType) -> DataFrame:
-    """Each position's measures as of the newest batch that changed it.
-
-    The newest change of a position holds its full sums, so one aggregation
-    over the change table (combined map-side per position) gives the state.
-    """
+    """Each position's measures as of the newest batch that changed it."""
     empty = spark.createDataFrame([], orders_schema)
     schema = profit.measures_from_sums(position_changes(empty)).schema
-    changes = BatchFolders(out.table("position_changes")).read_with_batch(spark, schema)
-    values = [c for c in schema.fieldNames() if c not in POSITION_KEYS]
-    newest = changes.groupBy(*POSITION_KEYS).agg(
-        F.max_by(F.struct(*values), BatchFolders.BATCH).alias("p"))
-    return newest.select(*POSITION_KEYS, "p.*")
+    return ChangeTable(out.table("positions"), POSITION_KEYS).read(spark, schema)
 
 
 def profit_report_table(spark: SparkSession, out: StreamOutput, orders_schema: StructType) -> DataFrame:
@@ -173,9 +165,9 @@ def order_flow(orders: DataFrame, out: StreamOutput, lateness: str | None = None
         writer = shaped.writeStream.outputMode("append").format("parquet").option(
             "path", out.table("flow"))
         return _start(writer, out.checkpoint, available_now)
-    changes = BatchFolders(out.table("flow_changes"))
+    changes = ChangeTable(out.table("flow"), FLOW_KEYS)
     writer = shaped.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: changes.write(batch, batch_id))
+        lambda batch, batch_id: changes.write(batch.sparkSession, batch, batch_id))
     return _start(writer, out.checkpoint, available_now)
 
 
@@ -184,11 +176,7 @@ FLOW_KEYS = ["exchange", "window_start"]
 
 def flow_now(spark: SparkSession, out: StreamOutput, schema: StructType) -> DataFrame:
     """The current hourly flow: each window's totals from the newest batch that changed it."""
-    changes = BatchFolders(out.table("flow_changes")).read_with_batch(spark, schema)
-    values = [c for c in schema.fieldNames() if c not in FLOW_KEYS]
-    newest = changes.groupBy(*FLOW_KEYS).agg(
-        F.max_by(F.struct(*values), BatchFolders.BATCH).alias("w"))
-    return newest.select(*FLOW_KEYS, "w.*").select(*schema.fieldNames())
+    return ChangeTable(out.table("flow"), FLOW_KEYS).read(spark, schema)
 
 
 # --- broker export files --------------------------------------------------------

@@ -79,3 +79,47 @@ class BatchFolders:
             if "PATH_NOT_FOUND" in str(err):
                 return spark.createDataFrame([], with_batch)
             raise
+
+
+class ChangeTable:
+    """Rows keyed by ``keys``, appended per batch and read as the newest row per key.
+
+    Each batch writes the rows it changed, each holding the key's full
+    current values. Every ``FOLD_EVERY`` batches the newest row per key so far
+    is written as a snapshot named by that batch, so a read scans the newest
+    snapshot and the changes after it rather than every batch ever written.
+    A re-run batch rewrites its changes (and snapshot) from the same inputs.
+    """
+
+    BATCH = "batch"
+    FOLD_EVERY = 20
+
+    def __init__(self, folder: str, keys: list[str]):
+        self.folder = folder.rstrip("/")
+        self.keys = list(keys)
+        self.changes = BatchFolders(f"{self.folder}/changes")
+        self.snapshots = BatchFolders(f"{self.folder}/snapshots")
+
+    def write(self, spark: SparkSession, df: DataFrame, batch_id: int) -> None:
+        self.changes.write(df, batch_id)
+        if batch_id > 0 and batch_id % self.FOLD_EVERY == 0:
+            self.snapshots.write(self.read(spark, df.schema, upto=batch_id), batch_id)
+
+    def _newest_snapshot(self, spark: SparkSession, schema: StructType, upto: int | None) -> int | None:
+        batches = self.snapshots.read_with_batch(spark, schema)
+        if upto is not None:
+            batches = batches.filter(F.col(self.BATCH) <= upto)
+        return batches.agg(F.max(self.BATCH)).first()[0]
+
+    def read(self, spark: SparkSession, schema: StructType, upto: int | None = None) -> DataFrame:
+        """The newest row per key written by batches up to ``upto`` (all batches by default)."""
+        snapshot = self._newest_snapshot(spark, schema, upto)
+        rows = self.changes.read_with_batch(spark, schema)
+        if upto is not None:
+            rows = rows.filter(F.col(self.BATCH) <= upto)
+        if snapshot is not None:
+            rows = rows.filter(F.col(self.BATCH) > snapshot).unionByName(
+                self.snapshots.read_with_batch(spark, schema).filter(F.col(self.BATCH) == snapshot))
+        values = [c for c in schema.fieldNames() if c not in self.keys]
+        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), self.BATCH).alias("v"))
+        return newest.select(*self.keys, "v.*").select(*schema.fieldNames())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from portfel.operators.quotes import latest_session, quote_books_of
 from portfel.operators.upside import upside_report
 from portfel.sources.tables import order_exports, price_targets, quote_sheet_rows, trade_orders
 from portfel.streaming import jobs
-from portfel.streaming.tables import BatchFolders, VersionedTable
+from portfel.streaming.tables import BatchFolders, ChangeTable, VersionedTable
 from tests.duck_compare import rows_of_spark
 
 SLICES = 4
@@ -59,8 +61,11 @@ def test_order_dedup_stream(spark, odd_orders):
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
-def test_profit_stream(spark, odd_orders):
+@pytest.mark.parametrize("fold_every", [ChangeTable.FOLD_EVERY, 1])
+def test_profit_stream(spark, odd_orders, monkeypatch, fold_every):
+    monkeypatch.setattr(ChangeTable, "FOLD_EVERY", fold_every)
     out = stream_twice(spark, odd_orders, "loaded_at", jobs.profit_upkeep)
+    assert (fold_every == 1) == bool(glob.glob(out.table("positions") + "/snapshots/batch=*"))
     want = profit.profit_report(odd_orders, jobs.POSITION_KEYS)
     got = jobs.profit_report_table(spark, out, odd_orders.schema)
     assert rows_of_spark(got) == rows_of_spark(want)
@@ -70,8 +75,11 @@ def test_profit_stream(spark, odd_orders):
     assert rows_of_spark(got_summary) == rows_of_spark(want_summary)
 
 
-def test_hourly_flow_stream(spark, odd_orders):
+@pytest.mark.parametrize("fold_every", [ChangeTable.FOLD_EVERY, 1])
+def test_hourly_flow_stream(spark, odd_orders, monkeypatch, fold_every):
+    monkeypatch.setattr(ChangeTable, "FOLD_EVERY", fold_every)
     out = stream_twice(spark, odd_orders, "loaded_at", jobs.order_flow)
+    assert (fold_every == 1) == bool(glob.glob(out.table("flow") + "/snapshots/batch=*"))
     want = jobs.flow_table(odd_orders)
     got = jobs.flow_now(spark, out, want.schema)
     assert rows_of_spark(got) == rows_of_spark(want)
