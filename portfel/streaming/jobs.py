@@ -61,23 +61,15 @@ def order_dedup(orders: DataFrame, out: StreamOutput, available_now: bool = True
     a change table keyed by batch id. Work per batch grows with the batch,
     not with the table, and a re-run batch replaces its own changes.
     """
-    changes = BatchFolders(out.table("order_changes"))
+    changes = ChangeTable(out.table("orders"), ORDER_IDENTITY)
     writer = order_deliveries(orders).writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: changes.write(batch, batch_id))
+        lambda batch, batch_id: changes.write(batch.sparkSession, batch, batch_id))
     return _start(writer, out.checkpoint, available_now)
 
 
 def merged_orders(spark: SparkSession, out: StreamOutput, schema: StructType) -> DataFrame:
-    """The merged order table: each order's newest totals from the change table.
-
-    Totals only grow from batch to batch (earliest landing, latest landing,
-    count), so the newest state of an order is the min / max over its changes.
-    """
-    changes = BatchFolders(out.table("order_changes")).read(spark, schema)
-    return changes.groupBy(*ORDER_IDENTITY).agg(
-        F.min("first_loaded_at").alias("first_loaded_at"),
-        F.max("last_loaded_at").alias("last_loaded_at"),
-        F.max("deliveries").alias("deliveries"))
+    """The merged order table: each order's totals from the newest batch that changed it."""
+    return ChangeTable(out.table("orders"), ORDER_IDENTITY).read(spark, schema)
 
 
 POSITION_KEYS = ["account_id", "instrument"]

@@ -54,8 +54,11 @@ def odd_orders(spark, odd_tables):
     return trade_orders(spark, odd_tables).cache()
 
 
-def test_order_dedup_stream(spark, odd_orders):
+@pytest.mark.parametrize("fold_every", [ChangeTable.FOLD_EVERY, 1])
+def test_order_dedup_stream(spark, odd_orders, monkeypatch, fold_every):
+    monkeypatch.setattr(ChangeTable, "FOLD_EVERY", fold_every)
     out = stream_twice(spark, odd_orders, "loaded_at", jobs.order_dedup)
+    assert (fold_every == 1) == bool(glob.glob(out.table("orders") + "/snapshots/batch=*"))
     want = order_deliveries(odd_orders)
     got = jobs.merged_orders(spark, out, want.schema)
     assert rows_of_spark(got) == rows_of_spark(want)
