@@ -6,8 +6,11 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from portfel.llm import decontamination, line_dedup, mixing, token_counts
+from portfel.llm import (decontamination, language_id, line_dedup, mixing, near_duplicates, quality, token_counts,
+                         toxicity, url_filter, vector_search)
+from portfel.llm.common import first_bucket
 from portfel.session import checkpoint_root
 from portfel.sources.tables import read_table
 
@@ -35,3 +38,46 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def mixture_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the mixture takes from every document."""
     return mixing.words_taken(spark, read_table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document: (doc_id, held_out, score, predicted)."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    scored, score = quality.score_quality(spark, docs, read_table(spark, folder, "labels"), ["doc_id"])
+    return _with_verdict(scored, score, quality.GOOD_FROM)
+
+
+def _with_verdict(scored: DataFrame, score: str, least: float) -> DataFrame:
+    held_out = F.coalesce(first_bucket("doc_id") == 0, F.lit(False))
+    return scored.select("doc_id", held_out.alias("held_out"), F.col(score).alias("score"),
+                         (F.col(score) >= least).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document: (doc_id, held_out, lang_pred, score)."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    found, (name, score) = language_id.identify_languages(spark, docs, ["doc_id"])
+    return found.select("doc_id", language_id.held_out_language().alias("held_out"),
+                        F.col(name).alias("lang_pred"), F.col(score).alias("score"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document: (doc_id, held_out, score, predicted)."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    scored, score = toxicity.score_toxicity(spark, docs, read_table(spark, folder, "labels"), ["doc_id"])
+    return _with_verdict(scored, score, 0.5)
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict on the URL of every page."""
+    return url_filter.judge_pages(spark, read_table(spark, folder, "pages"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    return vector_search.nearest_vectors(spark, read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every document: (doc_id, n_shingles, component_id)."""
+    return near_duplicates.near_duplicate_groups(spark, read_table(spark, folder, "documents")).drop("content")
