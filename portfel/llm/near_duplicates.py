@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField
 
-from portfel.llm.common import Workspace, describe_texts, small_or_shuffled
+from portfel.llm.common import Workspace, describe_texts, small_or_shuffled, spare_name
 from portfel.llm.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -32,6 +32,8 @@ ALIKE, OF = 8, 10
 # Part of the universe, by hash, in which tokens that only one set has are counted first.
 SIEVE = 0.3
 REMEMBERED = 500_000
+# 64-bit words of a set's sketch, which holds for each of its bits whether an odd number of tokens falls there.
+SKETCH = 16
 
 
 class _WordHashes(dict):
@@ -72,6 +74,12 @@ def _sets(texts: list[bytes | None], hashes: dict) -> list[list]:
     return [[_set_id(s) if len(s) else None for s in found], [len(s) for s in found], found]
 
 
+def _sketch(tokens: np.ndarray) -> np.ndarray:
+    """Parities of a set's tokens. Two sketches differ in at most as many bits as the sets in tokens."""
+    bits = (tokens.view(np.uint64) >> np.uint64(20)) % np.uint64(64 * SKETCH)
+    return np.packbits((np.bincount(bits.astype(np.int64), minlength=64 * SKETCH) & 1).astype(np.uint8)).view(np.int64)
+
+
 def _documents(docs: DataFrame) -> DataFrame:
     """(doc_id, content, set_id, n_shingles), with a null set_id where a text has no words."""
 
@@ -186,10 +194,21 @@ def _close_sizes(a: str, b: str) -> F.Column:
     return (OF * F.col(a) >= ALIKE * F.col(b)) & (OF * F.col(b) >= ALIKE * F.col(a))
 
 
+def _may_be_alike() -> F.Column:
+    """Whether the sketches a0, a1, ... and b0, b1, ... leave room for similar sets of sizes an and bn."""
+    differing = sum((F.bit_count(F.col(f"a{i}").bitwiseXOR(F.col(f"b{i}"))) for i in range(SKETCH)), F.lit(0))
+    return (OF + ALIKE) * differing <= (OF - ALIKE) * (F.col("an") + F.col("bn"))
+
+
 def _components(work: Workspace, sets: DataFrame, keyed: DataFrame) -> DataFrame:
     """(node, root) of all sets that are linked to another one."""
-    pivots = keyed.groupBy("key").agg(F.min(F.struct("set_id", "n")).alias("pivot"), F.count("*").alias("met")).where("met > 1")
-    stars = (keyed.join(pivots, "key").select(F.col("set_id").alias("a"), "n", F.col("pivot.set_id").alias("b"), F.col("pivot.n").alias("m"))
+    met = keyed.groupBy("key").agg(F.count("*").alias("met")).where("met > 1")
+    shared = work.keep(keyed.join(met, "key"), "shared keys")
+    # Copies differ from their original less than from each other, so it meets most sets: the best pivot.
+    weight = shared.groupBy("set_id").agg(F.sum("met").alias("weight"))
+    weighed = work.keep(shared.drop("met").join(weight, "set_id"), "weighed keys")
+    pivots = weighed.groupBy("key").agg(F.max(F.struct("weight", "set_id", "n")).alias("pivot"))
+    stars = (weighed.join(pivots, "key").select(F.col("set_id").alias("a"), "n", F.col("pivot.set_id").alias("b"), F.col("pivot.n").alias("m"))
              .where((F.col("a") != F.col("b")) & _close_sizes("n", "m"))
              .groupBy("a", "b").agg(F.count("*").alias("keys")))
     # The pivot that a set meets most often is most likely alike.
@@ -197,33 +216,36 @@ def _components(work: Workspace, sets: DataFrame, keyed: DataFrame) -> DataFrame
     links = work.keep(_alike(first, sets), "first links")
     groups = connected_components(work, links, "first groups")
 
-    grouped = work.keep(keyed.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+    grouped = work.keep(weighed.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
                         .select("key", "set_id", "n", F.coalesce("root", "set_id").alias("root")), "grouped")
     per_key = (grouped.groupBy("key", "root").agg(F.count("*").alias("sets"))
                .groupBy("key").agg(F.max_by("root", F.struct("sets", "root")).alias("main"), F.count("*").alias("groups")).where("groups > 1"))
-    mixed = work.keep(grouped.join(per_key.drop("groups"), "key"), "mixed keys")
+    mixed = work.keep(grouped.join(per_key.drop("groups"), "key").join(sets.select("set_id", "sketch"), "set_id"), "mixed keys")
+    side = lambda x: [F.col("set_id").alias(x), F.col("n").alias(f"{x}n"), F.col("root").alias(f"{x}_root"),
+                      *[F.col("sketch")[i].alias(f"{x}{i}") for i in range(SKETCH)]]
     # All pairs across groups have a member outside the key's largest group.
-    outside = mixed.where("root != main").select("key", F.col("set_id").alias("a"), F.col("n").alias("an"), F.col("root").alias("a_root"))
-    across = (outside.join(mixed.select("key", F.col("set_id").alias("b"), F.col("n").alias("bn"), F.col("root").alias("b_root"), "main"), "key")
-              .where((F.col("a_root") != F.col("b_root")) & _close_sizes("an", "bn") & ((F.col("b_root") == F.col("main")) | (F.col("a") < F.col("b"))))
+    across = (mixed.where("root != main").select("key", *side("a")).join(mixed.select("key", "main", *side("b")), "key")
+              .where((F.col("a_root") != F.col("b_root")) & _close_sizes("an", "bn") & _may_be_alike()
+                     & ((F.col("b_root") == F.col("main")) | (F.col("a") < F.col("b"))))
               .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     more = work.keep(_alike(work.keep(across, "pairs across"), sets), "links across")
     return connected_components(work, links.union(more), "groups")
 
 
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """(doc_id, content, n_shingles, component_id), one row per row of ``docs``.
+    """(doc_id, content, n_shingles, component_id, is_first), one row per row of ``docs``.
 
     Needs doc_id and text. ``component_id`` is the smallest doc_id that links lead to,
     its own included; a document without words is linked with nothing. ``content`` is a
     digest of the text, which tells rows apart that repeat a doc_id. A null doc_id is never
-    the smallest unless there is no other. Documents with equal sets are one set throughout.
+    the smallest unless there is no other. ``is_first`` marks the document that a
+    group keeps. Documents with equal sets are one set throughout.
     """
     work = Workspace(spark, "near-duplicates")
     texts = docs.select("doc_id", F.xxhash64(F.coalesce(F.col("text"), F.lit(""))).alias("content"), "text")
     named = work.keep(_documents(texts), "documents")
     all_sets = (named.where("set_id is not null").groupBy("set_id")
-                .agg(F.max("n_shingles").alias("n"), F.min("doc_id").alias("first_doc"), F.min(F.struct("doc_id", "content")).alias("sample")))
+                .agg(F.max("n_shingles").alias("n"), F.min("doc_id").alias("first_doc"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "content")).alias("sample")))
     # A set whose lone tokens are over a fifth of it can't be similar to any other.
     left = work.keep(all_sets.join(_lone_tokens(texts), "set_id", "left")
                      .where(OF * (F.col("n") - F.coalesce("lone", F.lit(0))) >= ALIKE * F.col("n"))
@@ -233,20 +255,45 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     def make():
         hashes = _WordHashes()
-        return lambda batch: _sets(batch, hashes)[::2]
 
-    sets = work.keep(describe_texts(read, "text", [], [StructField("set_id", LongType()), StructField("tokens", ArrayType(LongType()))], make)
-                     .groupBy("set_id").agg(F.first("tokens").alias("tokens")).withColumn("n", F.size("tokens").cast("long")), "sets")
+        def read_sets(texts: list[bytes | None]) -> list[list]:
+            ids, _, tokens = _sets(texts, hashes)
+            return [ids, tokens, [_sketch(t) for t in tokens]]
+
+        return read_sets
+
+    sets = work.keep(describe_texts(read, "text", [], [StructField("set_id", LongType()), StructField("tokens", ArrayType(LongType())),
+                                                      StructField("sketch", ArrayType(LongType()))], make)
+                     .groupBy("set_id").agg(F.first("tokens").alias("tokens"), F.first("sketch").alias("sketch")).withColumn("n", F.size("tokens").cast("long")), "sets")
     limits = band_limits(sets.agg(F.max("n")).first()[0] or 1)
     band = F.size(F.filter(F.array(*map(F.lit, limits)), lambda x: x < F.col("n")))
     counts = {r["band"]: r["sets"] for r in sets.groupBy(band.alias("band")).agg(F.count("*").alias("sets")).collect()}
     keyed = work.keep(_keyed(sets, limits, [allocate(limit, counts.get(b, 0) + counts.get(b - 1, 0))
                                             for b, limit in enumerate(limits)]), "keys")
     groups = _components(work, sets, keyed)
-    smallest = (all_sets.select(F.col("set_id").alias("node"), "first_doc").join(groups, "node", "left")
+    smallest = (all_sets.select(F.col("set_id").alias("node"), "first_doc", "sample").join(groups, "node", "left")
                 .withColumn("root", F.coalesce("root", "node")))
-    firsts = smallest.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    by_set = smallest.join(firsts, "root").select(F.col("node").alias("set_id"), "component_id")
+    firsts = smallest.groupBy("root").agg(F.min("first_doc").alias("component_id"), F.min("sample").alias("kept"))
+    by_set = smallest.join(firsts, "root").select(F.col("node").alias("set_id"), "component_id", "kept")
     return (named.join(by_set, "set_id", "left")
             .select("doc_id", "content", "n_shingles",
-                    F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")))
+                    F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+                    (F.col("set_id").isNull() | (F.col("kept.doc_id").eqNullSafe(F.col("doc_id"))
+                                                 & (F.col("kept.content") == F.col("content")))).alias("is_first")))
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each group, the one with the smallest doc_id; columns stay.
+
+    Rows that repeat both doc_id and text are one document, of which one row stays.
+    """
+    id_, content = spare_name(docs, "of_doc"), spare_name(docs, "of_content")
+    work = Workspace(spark, "first-documents")
+    named = work.keep(near_duplicate_groups(spark, docs).groupBy(F.col("doc_id").alias(id_), F.col("content").alias(content))
+                      .agg(F.bool_or("is_first").alias("first"), (F.count("*") > 1).alias("repeated")), "named")
+    digest = F.xxhash64(F.coalesce(F.col("text"), F.lit("")))
+    same = F.col("doc_id").eqNullSafe(F.col(id_)) & (digest == F.col(content))
+    listed = lambda which: small_or_shuffled(named.where(which).select(id_, content), F.lit(2))
+    once = docs.join(listed("not first or repeated"), same, "left_anti")
+    several = docs.join(listed("first and repeated"), same).dropDuplicates([id_, content]).select(*docs.columns)
+    return once.union(several)

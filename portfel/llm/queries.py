@@ -80,4 +80,4 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document: (doc_id, n_shingles, component_id)."""
-    return near_duplicates.near_duplicate_groups(spark, read_table(spark, folder, "documents")).drop("content")
+    return near_duplicates.near_duplicate_groups(spark, read_table(spark, folder, "documents")).drop("content", "is_first")
