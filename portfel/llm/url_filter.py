@@ -109,7 +109,7 @@ def judge_pages(spark: SparkSession, pages: DataFrame, rules: tuple[tuple[str, s
                           for v, name in (("allow", "allowed"), ("block", "blocked"))])
         .where("allowed + blocked > 0"))
     trust = host_trust(work, work.keep(host_edges(read, hosts), "edges"), work.keep(seeds, "seeds"))
-    share = trust.select(F.col("host").alias("of"), (F.col("trust") / (F.col("trust") + F.col("distrust"))).alias("trust"))
+    share = trust.select(F.col("host").alias("of"), F.try_divide("trust", F.col("trust") + F.col("distrust")).alias("trust"))
     by_host = F.when(F.col("trust") < least_trust, "block").otherwise("allow")
     return (ruled.join(small_or_shuffled(share), F.col("host") == F.col("of"), "left")
             .select("page_id", "host", "path", F.concat("best.rule_host", "best.rule_path").alias("rule"),
