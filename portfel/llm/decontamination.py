@@ -115,7 +115,7 @@ def find_passages(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, ke
         out = describe_texts(out, text, held, [
             StructField(n_words, LongType()), StructField(more[0], ArrayType(LongType())),
             StructField(more[1], ArrayType(LongType()))], _matcher(index))
-    together = lambda n: F.flatten(F.array(*[F.col(f"`{n} {k}`") for k in range(passes)]))
+    together = lambda n: F.col(f"`{n} 0`") if passes == 1 else F.flatten(F.array(*[F.col(f"`{n} {k}`") for k in range(passes)]))
     return _summed(out, keep, names, together(spans), together(items)), names
 
 
