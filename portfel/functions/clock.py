@@ -73,9 +73,15 @@ def warsaw_time_parts(text: Column) -> dict[str, Column]:
     }
 
 
+def utc_wall_clock(ts: Column) -> Column:
+    """The UTC wall clock of an instant, as timestamp_ntz, whatever the session's zone."""
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds)
+
+
 def warsaw_wall_clock(ts: Column) -> Column:
     """The Europe/Warsaw wall clock of an instant, as timestamp_ntz."""
-    return F.convert_timezone(None, F.lit(WARSAW), ts)
+    return F.convert_timezone(F.lit("UTC"), F.lit(WARSAW), utc_wall_clock(ts))
 
 
 def warsaw_year(ts: Column) -> Column:
@@ -100,6 +106,7 @@ def whole_days(start: Column, end: Column) -> Column:
                   (diff - F.pmod(diff, F.lit(DAY_MICROS))) / F.lit(DAY_MICROS)).cast("bigint")
 
 
-def utc_text(ts: Column, pattern: str) -> Column:
-    """Format an instant as UTC wall-clock text with a datetime pattern."""
-    return F.date_format(F.convert_timezone(None, F.lit("UTC"), ts), pattern)
+def utc_text(ts: Column, between: str = " ", after: str = "") -> Column:
+    """An instant as UTC text to the second: date, ``between``, time, ``after``."""
+    text = utc_wall_clock(ts).cast("string")
+    return F.concat(F.substring(text, 1, 10), F.lit(between), F.substring(text, 12, 8), F.lit(after))

@@ -20,6 +20,8 @@ TAX_RATE = 0.19
 # Decimal types for exact sums.
 PRICE_DECIMAL = "decimal(18,6)"
 QUANTITY_DECIMAL = "decimal(20,0)"
+# Quantities in fees: with it, price x rate x quantity keeps all nine decimals.
+FEE_QUANTITY_DECIMAL = "decimal(15,0)"
 ROUNDED_DECIMAL = "decimal(20,2)"
 
 
@@ -55,7 +57,7 @@ def order_commission(price: Column, filled: Column, rate: float = COMMISSION_RAT
     ``price`` and ``filled`` are decimals; a null price counts as 0, so the
     minimum applies.
     """
-    value = F.coalesce(price, decimal_lit(0)) * filled.cast(QUANTITY_DECIMAL) * decimal_lit(rate)
+    value = F.coalesce(price, decimal_lit(0)) * decimal_lit(rate) * filled.cast(FEE_QUANTITY_DECIMAL)
     return F.greatest(value, decimal_lit(minimum))
 
 

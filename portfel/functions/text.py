@@ -14,8 +14,8 @@ _EDGE_SPACE = r"(?U)^\s+|\s+\z"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
-# A ';' that is not inside a double-quoted field.
-_SEP_OUTSIDE_QUOTES = r';(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field after its ';'. A quote wraps the field only if it opens it and another one closes it.
+_FIELD = r';("[^"]*(?:""[^"]*)*"(?=;|\z)|[^;]*)'
 
 
 def utrim(c: Column) -> Column:
@@ -66,7 +66,7 @@ def split_fields(line: Column) -> Column:
     A field wrapped in double quotes may hold ';'; doubled quotes inside it
     stand for one. Empty fields are empty strings.
     """
-    quoted = F.transform(F.split(line, _SEP_OUTSIDE_QUOTES, -1), lambda f: F.when(
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(_FIELD), F.lit(1)), lambda f: F.when(
         f.rlike(r'^".*"$') & (F.length(f) >= 2),
         F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ";", -1))
@@ -92,6 +92,11 @@ def plain_decimal(c: Column) -> Column:
 def plain_double(c: Column) -> Column:
     """A double as its shortest round-trip text, without an exponent ('8.974', '12')."""
     s = c.cast("string")
-    expanded = F.when(s.contains("E") & (F.abs(c) < F.lit(1e19)),
-                      c.cast("decimal(38,18)").cast("string")).otherwise(s)
-    return _strip_fraction_zeros(expanded)
+    part = lambda i: F.regexp_extract(s, r"^(-?)([0-9])\.([0-9]*?)0*E(-?[0-9]+)$", i)
+    digits, power = F.concat(part(2), part(3)), part(4).try_cast("int")
+    whole = F.rpad(digits, F.greatest(F.length(digits), power + 1), "0")
+    large = F.concat_ws(".", F.substring(whole, F.lit(1), power + 1),
+                        F.nullif(F.substring(whole, power + 2, F.length(whole)), F.lit("")))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    moved = F.concat(part(1), F.when(power < 0, small).otherwise(large))
+    return _strip_fraction_zeros(F.when(s.contains("E"), moved).otherwise(s))

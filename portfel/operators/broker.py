@@ -84,7 +84,8 @@ def typed_lines(lines: DataFrame) -> DataFrame:
         "filled_value": F.when(c("filled_text").rlike(INTEGER_TEXT),
                                c("filled_text").try_cast("bigint")),
         "price_value": F.when(~price_empty & price_numeric, c("price_text").try_cast("double")),
-        "price_valid": price_empty | price_numeric,
+        # A price too large to be summed exactly is no price either.
+        "price_valid": price_empty | (price_numeric & c("price_text").try_cast(PRICE_DECIMAL).isNotNull()),
         "commission_value": F.when(price_numeric & filled_numeric,
                                    F.greatest(raw_fee, F.lit(COMMISSION_MINIMUM))),
         "price_exact": F.when(~price_empty & price_numeric, c("price_text").try_cast(PRICE_DECIMAL)),

@@ -24,10 +24,15 @@ from portfel.streaming.tables import BatchFolders, ChangeTable, VersionedTable
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType,
-                files_per_batch: int = 1) -> DataFrame:
-    """Parquet files landing under ``path`` (a folder or glob) as a stream."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(path))
+                files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files landing under ``path`` (a folder or glob) as a stream.
+
+    A batch takes all new files unless ``files_per_batch`` bounds them.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def _start(stream_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -201,7 +206,7 @@ def quote_ingest(rows: DataFrame, targets: DataFrame, out: StreamOutput,
     A workbook counts as complete once rows of a later workbook (by name,
     which carries the session date) have landed; ``flush_quotes`` judges the
     rest when the input has drained. The upside report is recomputed only
-    when a newer session loads.
+    when the quotes of the latest session change.
     """
     staged = BatchFolders(out.table("rows"))
 
@@ -225,13 +230,14 @@ def publish_quotes(spark: SparkSession, out: StreamOutput, schema: StructType, t
     VersionedTable(out.table("rejects")).write(books.rejects, version)
     quotes_now = VersionedTable(out.table("quotes")).read(spark, quotes.schema)
     upside = VersionedTable(out.table("upside"))
-    session = quotes_now.agg(F.max("date")).first()[0]
-    marker = VersionedTable(out.table("upside_session"))
-    marker_schema = StructType.fromDDL("date date")
-    prev_session = marker.read(spark, marker_schema).agg(F.max("date")).first()[0]
-    if session is not None and session != prev_session:
-        upside.write(upside_report(targets, latest_session(quotes_now)), version)
-        marker.write(spark.createDataFrame([(session,)], marker_schema), version)
+    newest_quotes = latest_session(quotes_now)
+    digest = F.sum(F.xxhash64(*newest_quotes.columns).cast("decimal(38,0)"))
+    state = newest_quotes.agg(F.concat_ws(" ", F.count("*"), digest)).first()[0]
+    marker = VersionedTable(out.table("upside_state"))
+    marker_schema = StructType.fromDDL("state string")
+    if state != marker.read(spark, marker_schema).agg(F.max("state")).first()[0]:
+        upside.write(upside_report(targets, newest_quotes), version)
+        marker.write(spark.createDataFrame([(state,)], marker_schema), version)
 
 
 def flush_quotes(spark: SparkSession, out: StreamOutput, schema: StructType,
