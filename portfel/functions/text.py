@@ -55,8 +55,11 @@ def decode_windows_1250(content: Column) -> Column:
 
 
 def decode_export(content: Column) -> Column:
-    """Decode UTF-8 content with a byte-order mark (mark dropped), else Windows-1250."""
-    utf8 = F.decode(content.substr(F.lit(4), F.length(content)), "UTF-8")
+    """Decode UTF-8 content with a byte-order mark (mark dropped), else Windows-1250.
+
+    Malformed UTF-8 gives null.
+    """
+    utf8 = F.try_validate_utf8(content.substr(F.lit(4), F.length(content)).cast("string"))
     return F.when(has_utf8_bom(content), utf8).otherwise(decode_windows_1250(content))
 
 

@@ -15,12 +15,11 @@ Every ten-field line is typed by these rules:
 
 A line's reject reason is its first failing check in that order. Lines stay
 partitioned by file, so the per-file bad line count is a window over ``path``
-and "a bad line rejects its file" needs no further shuffle.
+and "a bad line rejects its file" needs no further shuffle. No line is stored.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +27,6 @@ from portfel.functions.clock import dst_reason, local_time_fields, local_time_in
 from portfel.functions.money import (COMMISSION_MINIMUM, COMMISSION_RATE, PRICE_DECIMAL,
                                      order_commission)
 from portfel.functions.text import DECIMAL_TEXT, INTEGER_TEXT, utrim
-from portfel.session import checkpoint_root
 from portfel.sources.broker_exports import FIELD_NAMES, export_files, file_lines
 
 # Polish order statuses (lower case) and the canonical status they stand for.
@@ -132,19 +130,16 @@ def checked_lines(exports: DataFrame) -> DataFrame:
     ``path``; ``loads`` is true when the file has the header and no rejected
     line. Rows with ``is_data`` false are preamble, header and blank lines.
 
-    The typed lines are checkpointed into the session's checkpoint folder
-    (persisted while the checkpoint is written, so they are computed once),
-    and filters on the reject reason read the stored
-    column instead of being rewritten into copies of the whole typing
-    expression. The checkpoint keeps the partitioning by path, so the
-    per-file window needs no further shuffle.
+    The typed values pass through a one-element array that is exploded at once.
+    Filters aren't pushed below an explode, so one on the reject reason reads the
+    computed value instead of becoming a copy of the whole typing expression.
+    Jobs that don't ask for a file's outcome have no window in their plan.
     """
-    checkpoint_root(exports.sparkSession)
-    computed = typed_lines(file_lines(export_files(exports))).persist(StorageLevel.MEMORY_AND_DISK)
-    typed = computed.checkpoint(eager=True)
-    computed.unpersist()
+    typed = typed_lines(file_lines(export_files(exports)))
+    values = F.struct(*[c for c in typed.columns if c != "path"])
+    computed = typed.select("path", F.explode(F.array(values)).alias("typed")).select("path", "typed.*")
     per_file = Window.partitionBy("path")
-    return typed.withColumn("bad_lines", F.count("reason").over(per_file)).withColumn(
+    return computed.withColumn("bad_lines", F.count("reason").over(per_file)).withColumn(
         "loads", F.col("header_line").isNotNull() & (F.col("bad_lines") == 0))
 
 
@@ -195,16 +190,22 @@ def order_times(checked: DataFrame) -> DataFrame:
 
 def export_rejects(checked: DataFrame) -> DataFrame:
     """Files without a header ('no_header') and every rejected line with its first failing check."""
-    no_header = file_inventory(checked).filter(F.col("header_line").isNull()).select(
-        "path", F.lit(None).cast("int").alias("line_no"), F.lit("no_header").alias("reason"),
-        F.lit(None).cast("string").alias("line"))
-    bad = checked.filter(F.col("reason").isNotNull()).select("path", "line_no", "reason", "line")
-    return no_header.unionByName(bad)
+    # A file without a header has no data lines; its first line stands for it.
+    no_header = F.col("header_line").isNull() & (F.col("line_no") == 1)
+    bad = F.col("reason").isNotNull()
+    return checked.filter(no_header | bad).select(
+        "path", F.when(bad, F.col("line_no")).alias("line_no"),
+        F.coalesce("reason", F.lit("no_header")).alias("reason"), F.when(bad, F.col("line")).alias("line"))
 
 
 def canonical_lines(checked: DataFrame) -> DataFrame:
     """Valid lines as canonical orders, keeping the exact decimal price and commission."""
-    return data_lines(checked).filter(F.col("reason").isNull()).select(
+    return order_columns(data_lines(checked).filter(F.col("reason").isNull()))
+
+
+def order_columns(lines: DataFrame) -> DataFrame:
+    """The canonical columns of checked lines; lines without data have no status and no values."""
+    return lines.select(
         "path", "line_no", "account",
         F.col("instrument_symbol").alias("instrument"),
         F.lit("Stock").alias("instrument_type"),

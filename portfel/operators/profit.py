@@ -205,7 +205,10 @@ def summary_from_measures(measures: DataFrame, summary_keys: Sequence[str],
 
 
 def portfolio_summary(orders: DataFrame, report_keys: Sequence[str], summary_keys: Sequence[str],
-                      members: DataFrame | None = None, tax_rate: float = TAX_RATE) -> DataFrame:
-    """Portfolio summary straight from orders (see ``summary_from_measures``)."""
-    return summary_from_measures(position_measures(orders, report_keys, tax_rate), summary_keys,
-                                 members)
+                      tax_rate: float = TAX_RATE) -> DataFrame:
+    """Summary of every portfolio among ``orders``, in one pass (see ``summary_from_measures``).
+
+    Orders that weren't executed add nothing, but their portfolios are reported too.
+    """
+    sums = position_sums(orders, report_keys, only=is_executed())
+    return summary_from_measures(measures_from_sums(sums, tax_rate), summary_keys)

@@ -6,9 +6,9 @@ first header cell equal to its Polish or English name. A workbook loads when
 the sheet exists, every column binds and every data row is valid; otherwise
 none of its rows become quotes.
 
-Per-workbook facts (header positions, counts) are one row per workbook, so
-they are joined back to the cell rows by workbook; the cell rows themselves
-are never grouped into one task.
+Per-workbook facts (header positions, then counts) are small tables with one row
+per workbook. Each is stored, so joining it to the cell rows moves no cell rows
+unless there are very many workbooks.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portfel.functions.text import DECIMAL_TEXT, INTEGER_TEXT
+from portfel.session import stored
 
 QUOTE_SHEET = "Worksheet"
 
@@ -55,16 +56,21 @@ def _pos(name: str) -> str:
 
 
 def header_bindings(rows: DataFrame) -> DataFrame:
-    """Per workbook, the 1-based header position of each column (0 when unbound)."""
-    header = rows.filter((F.col("sheet") == QUOTE_SHEET) & (F.col("row_no") == 0))
+    """Per workbook, whether it has the quote sheet, and each column's 1-based header position.
+
+    The position is 0 for an unbound column and null without a header row.
+    """
+    header = (F.col("sheet") == QUOTE_SHEET) & (F.col("row_no") == 0)
+
     def names_either(pl: str, en: str):
         return lambda c: (c == F.lit(pl)) | (c == F.lit(en))
 
     positions = [
-        F.array_position(F.transform("cells", names_either(pl, en)), True).cast("int").alias(_pos(en))
+        F.max(F.when(header, F.array_position(F.transform("cells", names_either(pl, en)), True).cast("int")))
+        .alias(_pos(en))
         for en, pl, _ in SHEET_COLUMNS
     ]
-    return header.select("workbook", *positions)
+    return rows.groupBy("workbook").agg(F.max(F.col("sheet") == QUOTE_SHEET).alias("has_sheet"), *positions)
 
 
 def _cell(name: str) -> Column:
@@ -111,24 +117,22 @@ def checked_rows(rows: DataFrame, bindings: DataFrame) -> DataFrame:
     )
 
 
-def workbook_inventory(rows: DataFrame, bindings: DataFrame, checked: DataFrame) -> DataFrame:
-    """One row per workbook: sheet present, unbound columns, row counts, whether it loads."""
-    sheets = rows.groupBy("workbook").agg(
-        F.max(F.col("sheet") == QUOTE_SHEET).alias("has_sheet"))
+def workbook_inventory(bindings: DataFrame, checked: DataFrame) -> DataFrame:
+    """One row per workbook: sheet present, unbound columns, row counts, newest date, whether it loads."""
     missing = F.filter(
         F.array(*[F.when(F.coalesce(F.col(_pos(en)), F.lit(0)) == 0, F.lit(en))
                   for en in ENGLISH_NAMES]),
         lambda x: x.isNotNull())
     counts = checked.groupBy("workbook").agg(
         F.count(F.lit(1)).alias("data_rows"),
-        F.count("reason").alias("bad_rows"))
-    inv = (sheets.join(bindings, "workbook", "left")
-           .join(counts, "workbook", "left")
+        F.count("reason").alias("bad_rows"),
+        F.max("date").alias("last_date"))
+    inv = (bindings.join(counts, "workbook", "left")
            .select(
                "workbook", "has_sheet",
                F.when(F.col("has_sheet"), missing).alias("missing_columns"),
                F.coalesce(F.col("data_rows"), F.lit(0)).alias("data_rows"),
-               F.coalesce(F.col("bad_rows"), F.lit(0)).alias("bad_rows")))
+               F.coalesce(F.col("bad_rows"), F.lit(0)).alias("bad_rows"), "last_date"))
     return inv.withColumn(
         "loads",
         F.col("has_sheet") & (F.size("missing_columns") == 0) & (F.col("bad_rows") == 0))
@@ -167,9 +171,7 @@ def latest_session(quotes: DataFrame) -> DataFrame:
 
 @dataclass
 class QuoteBooks:
-    """The stages of quote workbook normalisation, sharing one scan of the cell rows."""
-    rows: DataFrame
-    bindings: DataFrame
+    """Checked cell rows, computed when used, and the stored outcome of every workbook."""
     checked: DataFrame
     inventory: DataFrame
 
@@ -177,6 +179,12 @@ class QuoteBooks:
     def quotes(self) -> DataFrame:
         return canonical_quotes(self.checked, self.inventory)
 
+    @property
+    def latest_session(self) -> DataFrame:
+        """Quotes of the newest date in any workbook that loads."""
+        newest = self.inventory.filter("loads").agg(F.max("last_date")).first()[0]
+        return self.quotes.filter(F.col("date") == F.lit(newest).cast("date"))
+
     @property
     def rejects(self) -> DataFrame:
         return quote_rejects(self.checked, self.inventory)
@@ -184,7 +192,6 @@ class QuoteBooks:
 
 def quote_books_of(rows: DataFrame) -> QuoteBooks:
     """Bind headers, validate rows and judge every workbook of the given cell rows."""
-    bindings = header_bindings(rows)
+    bindings = stored(header_bindings(rows), "quote-headers")
     checked = checked_rows(rows, bindings)
-    inventory = workbook_inventory(rows, bindings, checked)
-    return QuoteBooks(rows, bindings, checked, inventory)
+    return QuoteBooks(checked, stored(workbook_inventory(bindings, checked), "quote-workbooks"))

@@ -78,11 +78,9 @@ def export_profit_report(spark: SparkSession, root: str) -> DataFrame:
 
 def export_portfolio_summary(spark: SparkSession, root: str) -> DataFrame:
     """Trade period and totals of commission, tax and net profit per export file that loads."""
-    checked = checked_exports(spark, root)
-    lines = broker.canonical_lines(checked).filter("loads")
-    loaded = broker.file_inventory(checked).filter("loads").select("path")
-    return profit.portfolio_summary(_exact_orders(lines), ["path", "instrument"], ["path"],
-                                    members=loaded)
+    # With its lines that hold no order, a file without orders has a summary too.
+    lines = broker.order_columns(checked_exports(spark, root).filter("loads"))
+    return profit.portfolio_summary(_exact_orders(lines), ["path", "instrument"], ["path"])
 
 
 def order_book(spark: SparkSession, root: str) -> DataFrame:
@@ -104,5 +102,4 @@ def account_profit_from_exports(spark: SparkSession, root: str) -> DataFrame:
 def account_summary_from_exports(spark: SparkSession, root: str) -> DataFrame:
     """Portfolio summary per account over the merged order book."""
     book = _exact_orders(order_book(spark, root))
-    return profit.portfolio_summary(book, ["account", "instrument"], ["account"],
-                                    members=book.select("account").distinct())
+    return profit.portfolio_summary(book, ["account", "instrument"], ["account"])

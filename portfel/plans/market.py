@@ -21,7 +21,7 @@ def quote_books(spark: SparkSession, root: str) -> QuoteBooks:
 
 def session_quotes(spark: SparkSession, root: str) -> DataFrame:
     """Canonical quotes of the latest accepted session."""
-    return q.latest_session(quote_books(spark, root).quotes)
+    return quote_books(spark, root).latest_session
 
 
 def quote_workbook_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -50,9 +50,9 @@ def priced_targets(spark: SparkSession, root: str) -> DataFrame:
     return u.priced_targets(price_targets(spark, root), session_quotes(spark, root))
 
 
-def position_sizing(spark: SparkSession, root: str) -> DataFrame:
-    """Shares a 10,000 budget buys per priced target, and their value now and at the target."""
-    return u.position_sizing(priced_targets(spark, root)).select(
+def position_sizing(spark: SparkSession, root: str, budget: float = u.BUDGET) -> DataFrame:
+    """Shares that ``budget`` buys per priced target, and their value now and at the target."""
+    return u.position_sizing(priced_targets(spark, root), budget).select(
         "instrument", "upside", "created_by", "created_at", "actual_price", "quantity",
         "purchase_value", "sale_value")
 

@@ -43,9 +43,7 @@ def profit_report(spark: SparkSession, root: str) -> DataFrame:
 
 def portfolio_summary(spark: SparkSession, root: str) -> DataFrame:
     """Trade period and totals of commission, tax and net profit for every account."""
-    orders = trade_orders(spark, root)
-    accounts = orders.select("account_id").distinct()
-    return profit.portfolio_summary(orders, ACCOUNT_POSITION, ["account_id"], members=accounts)
+    return profit.portfolio_summary(trade_orders(spark, root), ACCOUNT_POSITION, ["account_id"])
 
 
 def market_profit_by_instrument(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -54,6 +54,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df``, written once to a new folder and read from there.
+
+    Joins know the written size, so a small table is sent to every task and a large one isn't.
+    """
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared work folder for one run's output."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"

@@ -8,7 +8,8 @@ order.
 The file rows are hash-partitioned by path once; exploding a file into its
 lines is narrow, so every later per-file count or window over ``path`` reuses
 that partitioning without another shuffle, and each line is typed by
-ordinary column expressions that run in generated code.
+ordinary column expressions that run in generated code. A file that can't be
+decoded counts as one empty line, so it is rejected for its missing header.
 """
 
 from __future__ import annotations
@@ -56,7 +57,7 @@ def file_partitions(exports: DataFrame) -> int:
 
 def export_files(exports: DataFrame) -> DataFrame:
     """One row per file, hash-partitioned by path: account, encoding, header line, raw lines."""
-    lines = text_lines(decode_export(F.col("content")))
+    lines = text_lines(F.coalesce(decode_export(F.col("content")), F.lit("")))
     pos = F.array_position(F.col("raw_lines"), HEADER).cast("int")
     files = exports.repartition(file_partitions(exports), "path").select(
         "path", "modification_time",

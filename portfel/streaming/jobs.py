@@ -189,9 +189,11 @@ def export_ingest(exports: DataFrame, out: StreamOutput, available_now: bool = T
     rejects_table = BatchFolders(out.table("rejects"))
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        checked = broker.checked_lines(batch)
+        files = batch.persist()  # both tables read the batch
+        checked = broker.checked_lines(files)
         orders_table.write(broker.loaded_orders(checked), batch_id)
         rejects_table.write(broker.export_rejects(checked), batch_id)
+        files.unpersist()
 
     once = exports.dropDuplicates(["path"])
     return _start(once.writeStream.foreachBatch(ingest), out.checkpoint, available_now)

@@ -13,11 +13,11 @@ from tests.test_export_profit import HEADER, export_rows
 
 # Export paths and order lines below are made up for the test.
 PATH = "landing/broker/000000000001/historia_zlecen_20250601_01.csv"
-GOOD = "Zrealizowane;AAPL;NASDAQ;K;100;100;10;USD;;01.05.2025 15:09:10"
+GOOD = "Zrealizowane;KOPALNIA;WWA-GPW;K;40;40;12,5;PLN;;07.05.2025 11:20:30"
 
 
-def line(status="Zrealizowane", symbol="AAPL", exchange="NASDAQ", side="K", qty="100",
-         filled="100", price="10", currency="USD", activation="", when="01.05.2025 15:09:10"):
+def line(status="Zrealizowane", symbol="KOPALNIA", exchange="WWA-GPW", side="K", qty="40",
+         filled="40", price="10", currency="PLN", activation="", when="07.05.2025 11:20:30"):
     return ";".join([status, symbol, exchange, side, qty, filled, price, currency, activation, when])
 
 
@@ -67,7 +67,7 @@ def test_warsaw_time_to_utc(spark):
     (line(when="26.10.2025 02:30:00"), "time"),
     (line(when="30.03.2025 02:30:00"), "time"),
     (GOOD + ";extra", "fields"),
-    ("Zrealizowane;AAPL;NASDAQ;K;100;100;10;USD;01.05.2025 15:09:10", "fields"),
+    ("Zrealizowane;KOPALNIA;WWA-GPW;K;40;40;12,5;PLN;07.05.2025 11:20:30", "fields"),
     ("Liczba zleceń: 3", "fields"),
 ])
 def test_each_bad_line_is_rejected(spark, bad, reason):
@@ -140,3 +140,13 @@ def test_quoted_field_may_hold_separator(spark):
     checked = checked_of(spark, [HEADER, quoted])
     row = broker.export_lines(checked).collect()[0]
     assert (row.field_count, row.instrument_symbol) == (10, "A;B")
+
+
+def test_malformed_utf8_rejects_only_its_file(spark):
+    good = "landing/broker/000000000002/historia_zlecen_20250601_02.csv"
+    files = export_rows(spark, [(PATH, [HEADER, GOOD], "utf-8-sig", "\n"), (good, [HEADER, GOOD], "utf-8-sig", "\n")])
+    # Made-up damage: a byte that UTF-8 never has.
+    broken = F.when(F.col("path") == PATH, F.concat("content", F.lit(b"\xff"))).otherwise(F.col("content"))
+    checked = broker.checked_lines(files.withColumn("content", broken))
+    assert [(r.path, r.reason) for r in broker.export_rejects(checked).collect()] == [(PATH, "no_header")]
+    assert [r.path for r in broker.loaded_orders(checked).collect()] == [good]

@@ -72,8 +72,7 @@ def test_profit_stream(spark, odd_orders, monkeypatch, fold_every):
     want = profit.profit_report(odd_orders, jobs.POSITION_KEYS)
     got = jobs.profit_report_table(spark, out, odd_orders.schema)
     assert rows_of_spark(got) == rows_of_spark(want)
-    members = odd_orders.select("account_id").distinct()
-    want_summary = profit.portfolio_summary(odd_orders, jobs.POSITION_KEYS, ["account_id"], members)
+    want_summary = profit.portfolio_summary(odd_orders, jobs.POSITION_KEYS, ["account_id"])
     got_summary = jobs.profit_summary_table(spark, out, odd_orders.schema)
     assert rows_of_spark(got_summary) == rows_of_spark(want_summary)
 

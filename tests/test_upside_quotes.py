@@ -25,7 +25,7 @@ TARGET_SCHEMA = "instrument string, upside double, created_by string, created_at
 ])
 def test_projection_with_budget_1000(spark, price, target, quantity, net_profit, pct_change):
     quotes = spark.createDataFrame([("X", price)], QUOTE_SCHEMA)
-    targets = spark.createDataFrame([("X", target, "mbank", dt.date(2025, 4, 24))], TARGET_SCHEMA)
+    targets = spark.createDataFrame([("X", target, "DM SOSNA", dt.date(2025, 4, 24))], TARGET_SCHEMA)
     row = u.upside_report(targets, quotes, budget=1000.0).collect()[0]
     assert (row.quantity, row.net_profit, row.pct_change) == (quantity, net_profit, pct_change)
 
