@@ -190,20 +190,32 @@ def order_times(checked: DataFrame) -> DataFrame:
 
 def export_rejects(checked: DataFrame) -> DataFrame:
     """Files without a header ('no_header') and every rejected line with its first failing check."""
-    # A file without a header has no data lines; its first line stands for it.
-    no_header = F.col("header_line").isNull() & (F.col("line_no") == 1)
     bad = F.col("reason").isNotNull()
-    return checked.filter(no_header | bad).select(
+    return checked.filter(is_reject()).select(
         "path", F.when(bad, F.col("line_no")).alias("line_no"),
         F.coalesce("reason", F.lit("no_header")).alias("reason"), F.when(bad, F.col("line")).alias("line"))
 
 
+def is_reject() -> Column:
+    """True for rejected lines, and for the first line of a file without a header, which stands for the file."""
+    return F.col("reason").isNotNull() | (F.col("header_line").isNull() & (F.col("line_no") == 1))
+
+
+def orders_and_rejects(checked: DataFrame) -> DataFrame:
+    """Canonical orders of files that load, and all rejects with reason and line, told apart by ``kind``."""
+    orders = order_columns(checked.filter(is_reject() | (F.col("loads") & F.col("is_data"))), "reason", "line", "header_line")
+    reason = F.when(F.col("header_line").isNull(), "no_header").otherwise(F.col("reason"))
+    line_no = F.when(F.col("header_line").isNotNull(), F.col("line_no")).alias("line_no")
+    return orders.select(*[line_no if c == "line_no" else c for c in CANONICAL_COLUMNS], reason.alias("reason"), F.when(reason != "no_header", F.col("line")).alias("line"),
+                         F.when(reason.isNull(), "order").otherwise("reject").alias("kind"))
+
+
 def canonical_lines(checked: DataFrame) -> DataFrame:
     """Valid lines as canonical orders, keeping the exact decimal price and commission."""
     return order_columns(data_lines(checked).filter(F.col("reason").isNull()))
 
 
-def order_columns(lines: DataFrame) -> DataFrame:
+def order_columns(lines: DataFrame, *more: str) -> DataFrame:
     """The canonical columns of checked lines; lines without data have no status and no values."""
     return lines.select(
         "path", "line_no", "account",
@@ -216,7 +228,7 @@ def order_columns(lines: DataFrame) -> DataFrame:
         F.col("commission_value").alias("commission"),
         F.col("order_status").alias("status"),
         "submission_time", "currency", "exchange",
-        "modification_time", "loads", "price_exact", "commission_exact")
+        "modification_time", "loads", "price_exact", "commission_exact", *more)
 
 
 def lenient_orders(checked: DataFrame) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from portfel.operators import broker
 from portfel.operators import profit
 from portfel.operators.order_book import ORDER_KEY, account_order_book as merge_book
+from portfel.plans.files import summary_text
+from portfel.session import stored
+from portfel.sources.outputs import JobRun
 from portfel.sources.tables import order_exports
 
 BOOK_COLUMNS = ORDER_KEY + ["status", "filled_quantity", "commission", "currency", "exchange",
@@ -45,8 +48,8 @@ def order_times_utc(spark: SparkSession, root: str) -> DataFrame:
 
 
 def broker_export_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Header-less files and every rejected line with its first failing check."""
-    return broker.export_rejects(checked_exports(spark, root))
+    """Header-less files and every rejected line with its first failing check, written as a table."""
+    return JobRun(spark, "export-rejects", root).table(broker.export_rejects(checked_exports(spark, root)), "rejects")
 
 
 def normalize_broker_rows_lenient(spark: SparkSession, root: str) -> DataFrame:
@@ -55,8 +58,13 @@ def normalize_broker_rows_lenient(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_broker_exports(spark: SparkSession, root: str) -> DataFrame:
-    """Canonical orders of the export files that load entirely."""
-    return broker.loaded_orders(checked_exports(spark, root))
+    """Canonical orders of the export files that load entirely.
+
+    One pass writes them next to the rejects, as the partitions ``kind=order`` and ``kind=reject``.
+    """
+    judged = broker.orders_and_rejects(checked_exports(spark, root))
+    written = JobRun(spark, "orders", root).table(judged, "lines", partition_by=["kind"])
+    return written.filter(F.col("kind") == "order").select(*broker.CANONICAL_COLUMNS)
 
 
 def normalize_broker_exports_strict(spark: SparkSession, root: str) -> DataFrame:
@@ -70,17 +78,29 @@ def _exact_orders(lines: DataFrame) -> DataFrame:
         {"price_exact": "price", "commission_exact": "commission"})
 
 
+def _write_export_reports(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Write the summary of every export file that loads, then the instrument reports; return reports, summaries."""
+    keys = ["path", "instrument"]
+    # With its lines that hold no order, a file without orders has a summary too.
+    lines = _exact_orders(broker.order_columns(checked_exports(spark, root).filter("loads")))
+    measures = stored(profit.measures_from_sums(profit.position_sums(lines, keys, only=profit.is_executed())), "export-positions")
+    summary = profit.summary_from_measures(measures, ["path"])
+    # Executed orders always have a time.
+    report = measures.filter("trade_period_start is not null").select(*keys, *profit.REPORT_MEASURES).orderBy(*keys)
+    run = JobRun(spark, "export-reports", root)
+    run.text(summary.select("path", summary_text().alias("summary")).orderBy("path"), "summary")
+    run.text(report, "instruments")
+    return report, summary
+
+
 def export_profit_report(spark: SparkSession, root: str) -> DataFrame:
-    """Average-cost profit per export file and instrument, for files that load entirely."""
-    lines = broker.canonical_lines(checked_exports(spark, root)).filter("loads")
-    return profit.profit_report(_exact_orders(lines), ["path", "instrument"])
+    """Average-cost profit per export file and instrument, for files that load entirely; also written."""
+    return _write_export_reports(spark, root)[0]
 
 
 def export_portfolio_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Trade period and totals of commission, tax and net profit per export file that loads."""
-    # With its lines that hold no order, a file without orders has a summary too.
-    lines = broker.order_columns(checked_exports(spark, root).filter("loads"))
-    return profit.portfolio_summary(_exact_orders(lines), ["path", "instrument"], ["path"])
+    """Trade period and totals of commission, tax and net profit per export file that loads; also written."""
+    return _write_export_reports(spark, root)[1]
 
 
 def order_book(spark: SparkSession, root: str) -> DataFrame:
@@ -94,9 +114,10 @@ def account_order_book(spark: SparkSession, root: str) -> DataFrame:
 
 
 def account_profit_from_exports(spark: SparkSession, root: str) -> DataFrame:
-    """Average-cost profit per account and instrument over the merged order book."""
+    """Average-cost profit per account and instrument over the merged order book; also written as ';' text."""
     book = _exact_orders(order_book(spark, root))
-    return profit.profit_report(book, ["account", "instrument"])
+    report = profit.profit_report(book, ["account", "instrument"])
+    return JobRun(spark, "account-profit", root).text(report, "report").orderBy("account", "instrument")
 
 
 def account_summary_from_exports(spark: SparkSession, root: str) -> DataFrame:

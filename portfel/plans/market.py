@@ -11,6 +11,7 @@ from portfel.operators.quotes import QuoteBooks, quote_books_of
 from portfel.operators import targets as t
 from portfel.operators import upside as u
 from portfel.operators import profit
+from portfel.sources.outputs import JobRun
 from portfel.sources.tables import price_targets, quote_sheet_rows, trade_orders
 
 
@@ -31,8 +32,10 @@ def quote_workbook_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_quotes(spark: SparkSession, root: str) -> DataFrame:
-    """Typed canonical quotes of every workbook that loads entirely."""
-    return quote_books(spark, root).quotes
+    """Typed canonical quotes of every workbook that loads entirely; quotes and rejects are written."""
+    books, run = quote_books(spark, root), JobRun(spark, "quotes", root)
+    run.table(books.rejects, "rejects")
+    return run.table(books.quotes, "quotes")
 
 
 def quote_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -65,9 +68,13 @@ def projected_costs(spark: SparkSession, root: str) -> DataFrame:
         "buy_commission", "sell_commission", "cost_basis", "net_proceeds", "tax_base", "tax_amount")
 
 
-def upside_report(spark: SparkSession, root: str) -> DataFrame:
-    """After-fee, after-tax projection of every analyst target at the latest session price."""
-    return u.upside_report(price_targets(spark, root), session_quotes(spark, root))
+def upside_report(spark: SparkSession, root: str, budget: float = u.BUDGET) -> DataFrame:
+    """After-fee, after-tax projection of every analyst target at the latest session price.
+
+    ``budget`` is what each target's position may cost. The report is also written as ';' text.
+    """
+    report = u.upside_report(price_targets(spark, root), session_quotes(spark, root), budget)
+    return JobRun(spark, "upside-report", root).text(report, "report").orderBy("instrument", "created_by", "created_at")
 
 
 def latest_price_targets(spark: SparkSession, root: str) -> DataFrame:

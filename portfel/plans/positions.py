@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from portfel.functions.clock import warsaw_year
 from portfel.operators import orders as ops
 from portfel.operators import profit
+from portfel.sources.outputs import JobRun
 from portfel.sources.tables import trade_orders
 
 ACCOUNT_POSITION = ["account_id", "instrument"]
@@ -37,8 +38,9 @@ def realized_tax_and_profit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profit_report(spark: SparkSession, root: str) -> DataFrame:
-    """Average-cost profit report per account and instrument, ordered by account then instrument."""
-    return profit.profit_report(trade_orders(spark, root), ACCOUNT_POSITION)
+    """Average-cost profit report per account and instrument, ordered by both; also written as ';' text."""
+    report = profit.profit_report(trade_orders(spark, root), ACCOUNT_POSITION)
+    return JobRun(spark, "profit-report", root).text(report, "report").orderBy(*ACCOUNT_POSITION)
 
 
 def portfolio_summary(spark: SparkSession, root: str) -> DataFrame:
