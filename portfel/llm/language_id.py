@@ -17,8 +17,9 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, IntegerType, StringType, StructField
 
-from portfel.llm.common import describe_texts, spare_name
+from portfel.llm.common import describe_texts, small_or_shuffled, spare_name
 from portfel.llm.linear import fit_hinge, hashed_grams, probability
+from portfel.session import stored
 
 BITS = 16
 GRAMS = (2, 3, 4)
@@ -101,12 +102,19 @@ def held_out_language(key: str = "doc_id") -> F.Column:
 
 
 def fit_languages(docs: DataFrame, limit: int = ROWS_PER_LANGUAGE) -> LanguageModel:
-    """Learns from up to ``limit`` documents of each language outside the held-out fold."""
+    """Learns from up to ``limit`` documents of each language outside the held-out fold.
+
+    Of rows that repeat a doc_id and a language, the least text counts.
+    """
+    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull() & ~held_out_language())
+    sizes = small_or_shuffled(stored(known.groupBy(F.col("lang").alias("of")).agg(F.count("*").alias("n")), "language-sizes"))
+    # About twice the documents wanted have a hash this low, so ranking a common language stays small.
+    low = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5 <= (2 * limit + 100) / F.col("n")
     order = W.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out_language())
-    chosen = (known.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= limit).select(F.col("doc_id").alias("id"), F.col("lang").alias("of")).distinct())
-    sample = known.join(F.broadcast(chosen), (F.col("doc_id") == F.col("id")) & (F.col("lang") == F.col("of"))).select("lang", "text")
+    chosen = (known.select("doc_id", "lang").join(sizes, F.col("lang") == F.col("of")).where(low).select("doc_id", "lang").distinct()
+              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= limit).drop("place"))
+    sample = (known.select("doc_id", "lang", "text").join(small_or_shuffled(stored(chosen, "language-sample")), ["doc_id", "lang"])
+              .groupBy("doc_id", "lang").agg(F.min("text").alias("text")).select("lang", "text"))
 
     def vectors(texts: list[bytes]) -> list[list]:
         found = [profile(t) for t in texts]

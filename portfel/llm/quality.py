@@ -40,11 +40,15 @@ def indicators(text: bytes | None) -> np.ndarray:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
-    """(text, label) of at most ``limit`` labelled documents outside the held-out fold."""
+    """(text, label) of at most ``limit`` labelled documents outside the held-out fold.
+
+    Of rows that repeat a doc_id, the least text counts.
+    """
     known = (labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & (first_bucket("doc_id") != 0))
              .groupBy("doc_id").agg(F.max(label).alias("label")))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label").limit(2 * limit)
+    return (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+            .groupBy("doc_id", "label").agg(F.min("text").alias("text")).select("text", "label"))
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", limit: int = TRAINING_ROWS,
