@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from portfel.operators import profit
+from portfel.operators import broker, profit
 from portfel.plans import exports, market, positions
 from portfel.sources.tables import trade_orders
 
@@ -35,7 +35,7 @@ def test_top_k_joins_against_k_rows(spark, small_tables):
 
 
 def test_export_lines_are_neither_stored_nor_shuffled(spark, small_tables):
-    plan = executed_plan(exports.normalize_broker_exports(spark, small_tables))
+    plan = executed_plan(broker.orders_and_rejects(exports.checked_exports(spark, small_tables)))
     # The one shuffle moves whole files; the window over each file's lines needs no other.
     assert plan.count("Exchange hashpartitioning") == 1 and plan.count("FileScan") == 1
     assert "Window" in plan.split("Exchange hashpartitioning")[0]
@@ -44,7 +44,7 @@ def test_export_lines_are_neither_stored_nor_shuffled(spark, small_tables):
 
 
 def test_quotes_scan_cell_rows_once_and_leave_them_in_place(spark, small_tables):
-    for quotes in (market.normalize_quotes(spark, small_tables), market.session_quotes(spark, small_tables)):
+    for quotes in (market.quote_books(spark, small_tables).quotes, market.session_quotes(spark, small_tables)):
         plan = executed_plan(quotes)
         assert plan.count("quote_sheet_rows.parquet") == 1
         assert "Exchange hashpartitioning" not in plan
