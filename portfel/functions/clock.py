@@ -84,6 +84,11 @@ def warsaw_wall_clock(ts: Column) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(WARSAW), utc_wall_clock(ts))
 
 
+def warsaw_day(ts: Column) -> Column:
+    """Calendar day of an instant in the Europe/Warsaw zone."""
+    return F.to_date(warsaw_wall_clock(ts))
+
+
 def warsaw_year(ts: Column) -> Column:
     """Calendar year of an instant in the Europe/Warsaw zone."""
     return F.year(warsaw_wall_clock(ts))
@@ -91,7 +96,7 @@ def warsaw_year(ts: Column) -> Column:
 
 def warsaw_month(ts: Column) -> Column:
     """First day of the calendar month of an instant in the Europe/Warsaw zone."""
-    return F.trunc(F.to_date(warsaw_wall_clock(ts)), "month")
+    return F.trunc(warsaw_day(ts), "month")
 
 
 def micros_between(start: Column, end: Column) -> Column:

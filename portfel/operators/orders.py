@@ -3,6 +3,8 @@ traded value, approximate distinct counts and quantiles, and order merging."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -99,6 +101,18 @@ def fee_schedule_comparison(orders: DataFrame, rate: float, minimum: float) -> D
         "saving", (F.col("current_commission") - F.col("alternative_commission")).cast("decimal(38,2)"))
 
 
+def executed_once(orders: DataFrame) -> DataFrame:
+    """Executed orders without their landing times, each once however often it was delivered."""
+    return executed_orders(orders).select(*ORDER_IDENTITY).distinct()
+
+
+def newest_prices(orders: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``last_price`` of the newest executed order with a price and a time per ``keys``; the highest of equally new ones."""
+    priced = executed_orders(orders).filter("price is not null and submission_time is not null")
+    newest = F.max(F.struct("submission_time", "price")).alias("newest")
+    return priced.groupBy(*keys).agg(newest).select(*keys, F.col("newest.price").alias("last_price"))
+
+
 def order_deliveries(orders: DataFrame) -> DataFrame:
     """Collapse deliveries into one row per distinct order with landing range and count."""
     return orders.groupBy(*ORDER_IDENTITY).agg(
@@ -119,4 +133,3 @@ def merge_order_deliveries(target: DataFrame, batch: DataFrame) -> DataFrame:
         F.min("first_loaded_at").alias("first_loaded_at"),
         F.max("last_loaded_at").alias("last_loaded_at"),
         F.sum("deliveries").cast("bigint").alias("deliveries"))
-

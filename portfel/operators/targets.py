@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from portfel.functions.clock import warsaw_day
+from portfel.operators.profit import executed_orders
 from portfel.operators.ranking import top_with_ties
 
 
@@ -70,3 +72,33 @@ def top_upside_targets(upside: DataFrame, k: int = 50) -> DataFrame:
     return top_with_ties(upside, "net_profit", k).select(
         "rank", "instrument", "net_profit", "pct_change", "upside", "actual_price",
         "created_by", "created_at")
+
+
+def analyst_track_record(targets: DataFrame, orders: DataFrame, days_allowed: int = 365) -> DataFrame:
+    """Per research house: targets published, and of those above the price then, how many were reached, missed or are open.
+
+    A target is reached if an order within ``days_allowed`` days after publication has at least its price,
+    missed if the market has since traded for that long, else open. ``mean_days`` is the mean time to reach one.
+    An instrument's trading history is one row holding its newest and highest price of each day.
+    """
+    trades = executed_orders(orders).filter("filled_quantity > 0 and price is not null and submission_time is not null")
+    daily = trades.groupBy("instrument", warsaw_day(F.col("submission_time")).alias("day")).agg(
+        F.max(F.struct("submission_time", "price")).alias("newest"), F.max("price").alias("highest"))
+    day = F.struct("day", F.col("newest.price").cast("double").alias("close"), F.col("highest").cast("double").alias("high"))
+    history = daily.groupBy("instrument").agg(F.sort_array(F.collect_list(day)).alias("history"))
+    newest_day = trades.agg(F.max(warsaw_day(F.col("submission_time")))).scalar()
+    published, last_day = F.col("created_at"), F.date_add("created_at", days_allowed)
+    start = F.try_element_at(F.filter("history", lambda d: d["day"] <= published), F.lit(-1))["close"]
+    hit = F.try_element_at(F.filter("history", lambda d: (d["day"] > published) & (d["day"] <= last_day)
+                                    & (d["high"] >= F.col("upside"))), F.lit(1))["day"]
+    complete = targets.select("instrument", "upside", "created_by", "created_at").na.drop().distinct()
+    judged = complete.join(history, "instrument", "left").select(
+        "created_by", (F.col("upside") > start).alias("judged"), F.date_diff(hit, published).alias("days"),
+        (newest_day >= last_day).alias("over"))
+    reached, rest = F.col("judged") & F.col("days").isNotNull(), F.col("judged") & F.col("days").isNull()
+    return judged.groupBy("created_by").agg(
+        F.count(F.lit(1)).alias("targets"),
+        F.count(F.when(reached, 1)).alias("reached"),
+        F.count(F.when(rest & F.col("over"), 1)).alias("missed"),
+        F.count(F.when(rest & ~F.col("over"), 1)).alias("open"),
+        F.avg(F.when(reached, F.col("days"))).alias("mean_days"))

@@ -10,7 +10,8 @@ from portfel.operators import quotes as q
 from portfel.operators.quotes import QuoteBooks, quote_books_of
 from portfel.operators import targets as t
 from portfel.operators import upside as u
-from portfel.operators import profit
+from portfel.operators import holdings, profit
+from portfel.session import stored
 from portfel.sources.outputs import JobRun
 from portfel.sources.tables import price_targets, quote_sheet_rows, trade_orders
 
@@ -113,12 +114,7 @@ def top_upside_targets(spark: SparkSession, root: str) -> DataFrame:
 
 def open_position_valuation(spark: SparkSession, root: str) -> DataFrame:
     """Remaining shares per position valued at the latest accepted close, with unrealised gain."""
-    executed = profit.executed_orders(trade_orders(spark, root))
-    costs = profit.cost_basis(profit.position_totals(executed, ["account_id", "instrument"]))
-    held = costs.filter(F.col("buy_quantity") > F.col("sell_quantity")).select(
-        "account_id", "instrument",
-        (F.col("buy_quantity") - F.col("sell_quantity")).alias("held_shares"),
-        "average_cost_basis")
+    held = holdings.open_positions(profit.executed_orders(trade_orders(spark, root)))
     closes = q.latest_quotes(quote_books(spark, root).quotes).select(
         "instrument", F.col("closing_price").alias("last_close"), "quote_date")
     valued = held.join(closes, "instrument", "left")
@@ -128,3 +124,19 @@ def open_position_valuation(spark: SparkSession, root: str) -> DataFrame:
     ).withColumn(
         "unrealized_gain",
         r2(F.col("market_value") - F.col("held_shares") * F.col("average_cost_basis")))
+
+
+def portfolio_upside(spark: SparkSession, root: str) -> DataFrame:
+    """Profit after fees and tax of selling every position now, and at the analysts' mean target."""
+    return holdings.portfolio_upside(trade_orders(spark, root), quote_books(spark, root).quotes, price_targets(spark, root))
+
+
+def daily_portfolio_value(spark: SparkSession, root: str) -> DataFrame:
+    """Each account's portfolio value at every exchange session, and the money added in between."""
+    quotes = quote_books(spark, root).quotes.select("instrument", "date", "workbook", "row_no", "closing_price")
+    return holdings.daily_portfolio_value(trade_orders(spark, root), stored(quotes, "closes"))
+
+
+def analyst_track_record(spark: SparkSession, root: str) -> DataFrame:
+    """Per research house, how many of its targets the market reached later, and how fast."""
+    return t.analyst_track_record(price_targets(spark, root), trade_orders(spark, root))

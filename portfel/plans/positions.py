@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from portfel.functions.clock import warsaw_year
 from portfel.operators import orders as ops
-from portfel.operators import profit
+from portfel.operators import holdings, lots, profit
 from portfel.sources.outputs import JobRun
 from portfel.sources.tables import trade_orders
 
@@ -67,6 +67,21 @@ def profit_report_by_year(spark: SparkSession, root: str) -> DataFrame:
     return profit.profit_report(orders, ACCOUNT_POSITION + ["year"])
 
 
+def fifo_gain_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Realised gain and tax per account, instrument and year when sales use up the oldest shares first."""
+    return lots.fifo_gain_by_year(trade_orders(spark, root))
+
+
+def account_annual_return(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly money-weighted return of every account that bought anything."""
+    return lots.account_annual_return(trade_orders(spark, root))
+
+
+def position_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Value bought and sold per account and month, and the share of the portfolio traded."""
+    return holdings.position_turnover(trade_orders(spark, root))
+
+
 # Fee schedule of the comparison broker.
 ALT_COMMISSION_RATE = 0.0019
 ALT_COMMISSION_MINIMUM = 3.00
