@@ -201,13 +201,13 @@ def is_reject() -> Column:
     return F.col("reason").isNotNull() | (F.col("header_line").isNull() & (F.col("line_no") == 1))
 
 
-def orders_and_rejects(checked: DataFrame) -> DataFrame:
-    """Canonical orders of files that load, and all rejects with reason and line, told apart by ``kind``."""
+def orders_and_rejects(checked: DataFrame, *more: str) -> DataFrame:
+    """Canonical orders of files that load, and all rejects with reason and line, told apart by ``kind``; ``more`` columns follow."""
     orders = order_columns(checked.filter(is_reject() | (F.col("loads") & F.col("is_data"))), "reason", "line", "header_line")
     reason = F.when(F.col("header_line").isNull(), "no_header").otherwise(F.col("reason"))
     line_no = F.when(F.col("header_line").isNotNull(), F.col("line_no")).alias("line_no")
     return orders.select(*[line_no if c == "line_no" else c for c in CANONICAL_COLUMNS], reason.alias("reason"), F.when(reason != "no_header", F.col("line")).alias("line"),
-                         F.when(reason.isNull(), "order").otherwise("reject").alias("kind"))
+                         F.when(reason.isNull(), "order").otherwise("reject").alias("kind"), *more)
 
 
 def canonical_lines(checked: DataFrame) -> DataFrame:

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from portfel.operators import broker
 from portfel.operators import profit
 from portfel.operators.order_book import ORDER_KEY, account_order_book as merge_book
-from portfel.plans.files import summary_text
+from portfel.plans.files import ORDER_FILE_COLUMNS, REPORT_FILE_COLUMNS, summary_text
 from portfel.session import stored
+from portfel.sources.broker_exports import read_export_folder
+from portfel.sources.delimited import read_delimited, write_delimited
 from portfel.sources.outputs import JobRun
 from portfel.sources.tables import order_exports
 
@@ -103,6 +106,39 @@ def export_portfolio_summary(spark: SparkSession, root: str) -> DataFrame:
     return _write_export_reports(spark, root)[1]
 
 
+def export_folder_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalise every export file below ``folder`` and report on each that loads; one row per file.
+
+    Written are the rejects, and per file that loads its orders, summary and instrument table as text.
+    The reports are computed from the written orders, which hold exact prices and fees. A file that
+    doesn't load, be it empty or not decodable, stops no other.
+    """
+    exports, run = read_export_folder(spark, folder), JobRun(spark, "export-folder", folder)
+    judged = run.table(broker.orders_and_rejects(broker.checked_lines(exports), "price_exact", "commission_exact"),
+                       "lines", partition_by=["kind"])
+    orders = _exact_orders(judged.filter("kind = 'order'")).withColumn("export_file", F.col("path"))
+    columns = ["export_file", *ORDER_FILE_COLUMNS]
+    write_delimited(orders, f"{run.folder}/orders", columns, partition_by=["path"], order_by=["line_no"])
+    written, _ = read_delimited(spark, f"{run.folder}/orders", StructType([orders.schema[c] for c in columns]))
+
+    keys = ["path", "instrument"]
+    sums = profit.position_sums(written.withColumnRenamed("export_file", "path"), keys,
+                                [F.count(F.lit(1)).alias("orders")], profit.is_executed())
+    measures = stored(profit.measures_from_sums(sums), "export-positions")
+    summary = profit.summary_from_measures(measures, ["path"])
+    summary.select("path", summary_text().alias("summary")).write.partitionBy("path").text(f"{run.folder}/summary")
+    executed = F.col("trade_period_start").isNotNull()
+    write_delimited(measures.filter(executed), f"{run.folder}/instruments", REPORT_FILE_COLUMNS, partition_by=["path"],
+                    order_by=["instrument"])
+
+    counts = measures.groupBy("path").agg(F.sum("orders").alias("orders"), F.count(F.when(executed, 1)).alias("instruments"))
+    rejected = judged.filter("kind = 'reject'").select("path").distinct().withColumn("loads", F.lit(False))
+    files = exports.select("path").join(rejected, "path", "left").join(counts, "path", "left").join(summary, "path", "left")
+    loads = F.coalesce("loads", F.lit(True))
+    values = ["orders", "instruments", "commission_total", "total_tax_amount", "total_net_profit"]
+    return files.select("path", loads.alias("loads"), *[F.when(loads, F.coalesce(c, F.lit(0))).alias(c) for c in values])
+
+
 def order_book(spark: SparkSession, root: str) -> DataFrame:
     """The merged order book with exact amounts, one row per order and account."""
     return merge_book(broker.canonical_lines(checked_exports(spark, root)))

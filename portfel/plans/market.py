@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from portfel.functions.money import r2
 from portfel.operators import quotes as q
@@ -12,6 +13,7 @@ from portfel.operators import targets as t
 from portfel.operators import upside as u
 from portfel.operators import holdings, profit
 from portfel.session import stored
+from portfel.sources.delimited import read_delimited
 from portfel.sources.outputs import JobRun
 from portfel.sources.tables import price_targets, quote_sheet_rows, trade_orders
 
@@ -78,6 +80,28 @@ def upside_report(spark: SparkSession, root: str, budget: float = u.BUDGET) -> D
     return JobRun(spark, "upside-report", root).text(report, "report").orderBy("instrument", "created_by", "created_at")
 
 
+TARGET_FILE_SCHEMA = "instrument string, upside double, created_by string, created_at date"
+QUOTE_FILE_SCHEMA = "instrument string, closing_price double"
+
+
+def upside_from_files(spark: SparkSession, targets_folder: str, quotes_folder: str, budget: float = u.BUDGET) -> DataFrame:
+    """The upside report from folders of ';' files of price targets and of one session's quotes.
+
+    Columns are found by each file's header. Files that lack one are set aside whole and written
+    as ``rejected``, next to the report. Empty fields are null.
+    """
+    def read(folder: str, schema: str) -> tuple[DataFrame, DataFrame]:
+        rows, rejected = read_delimited(spark, folder, StructType.fromDDL(schema))
+        texts = {name: F.nullif(F.col(name), F.lit("")) for name, kind in rows.dtypes if kind == "string"}
+        return rows.withColumns(texts), rejected
+
+    targets, bad_targets = read(targets_folder, TARGET_FILE_SCHEMA)
+    quotes, bad_quotes = read(quotes_folder, QUOTE_FILE_SCHEMA)
+    run = JobRun(spark, "upside-from-files", f"{targets_folder}\n{quotes_folder}")
+    run.table(bad_targets.union(bad_quotes), "rejected")
+    return run.text(u.upside_report(targets, quotes, budget), "report").orderBy("instrument", "created_by", "created_at")
+
+
 def latest_price_targets(spark: SparkSession, root: str) -> DataFrame:
     """The newest target of each research house for each instrument."""
     return t.latest_price_targets(price_targets(spark, root))

@@ -14,7 +14,9 @@ decoded counts as one empty line, so it is rejected for its missing header.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from urllib.parse import unquote, urlparse
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portfel.functions.text import decode_export, has_utf8_bom, split_fields, utrim
@@ -28,6 +30,23 @@ FIELD_NAMES = ["status", "instrument_symbol", "exchange", "side", "quantity", "f
                "price_limit", "currency", "activation_limit", "order_date"]
 
 
+def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file below ``folder`` as a row of path (below the folder), modification_time, length and content.
+
+    Spark skips empty files, so they are added from the list of file names that it keeps anyway.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    root = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().getPath().rstrip("/") + "/"
+    source = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    below = F.substring(F.col("path"), F.locate(root, F.col("path")) + len(root), F.length("path"))
+    files = source.withColumn("path", below).withColumnRenamed("modificationTime", "modification_time")
+    names = spark.createDataFrame([(unquote(urlparse(name).path)[len(root):],) for name in source.inputFiles()], "path string")
+    empty = names.join(files.select("path"), "path", "left_anti").select(
+        "path", F.lit(None).cast("timestamp").alias("modification_time"), F.lit(0).cast("bigint").alias("length"),
+        F.lit(b"").alias("content"))
+    return files.unionByName(empty)
+
+
 def clean_line(line: Column) -> Column:
     """Turn no-break spaces into spaces and trim Unicode white space."""
     return utrim(F.translate(line, "\u00a0", " "))
