@@ -20,6 +20,11 @@ from portfel.llm.common import Workspace
 WORD = r"[^\x20\x09-\x0D]+"
 SPACES = r"[\x20\x09-\x0D]+"
 EDGES = " \t\n\x0b\x0c\r"
+# Between a word and the spaces before the next one, which stay with that one.
+BEFORE_WORDS = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D]+[^\x20\x09-\x0D])"
+# Stands after the last word of every document: ASCII's record separator, which plain text
+# doesn't use. Trainers put their tokenizer's end-of-text token there.
+DOCUMENT_END = "\x1e"
 BLOCK_WORDS = 256
 SHARDS = 64
 # No source gives more than this many times its own words.
@@ -108,7 +113,8 @@ def mixture_spans(spark: SparkSession, docs: DataFrame, block: int = BLOCK_WORDS
 
     ``docs`` has doc_id, source and text. Returns the documents as (doc_id, source,
     content, size, start, source_no, source_size, target), and the spans as (source_no, start, doc_id,
-    content, shard, place, at, from_word, words), where ``at`` orders the spans of a block.
+    content, shard, place, at, from_word, words, ends), where ``at`` orders the spans of a block
+    and ``ends`` says that the span holds the document's last word.
     A source and a document's ``start`` name it; documents without words take no part. The same
     input gives the same mixture, whatever its row order.
     """
@@ -123,33 +129,35 @@ def mixture_spans(spark: SparkSession, docs: DataFrame, block: int = BLOCK_WORDS
     pieces = (placed.where("size > 0")
               .selectExpr("source_no", "start", "doc_id", "content", "size",
                           f"explode(sequence(start div {block}, (start + size - 1) div {block})) as block")
-              .selectExpr("source_no", "start", "doc_id", "content", "block",
+              .selectExpr("source_no", "start", "doc_id", "content", "size", "block",
                           f"greatest(start - block * {block}, 0L) as at",
                           f"greatest(block * {block} - start, 0L) as from_word",
                           f"least(start + size, (block + 1) * {block}) - greatest(start, block * {block}) as words"))
     spans = (pieces.join(_slots(sources, block, shards, seed), ["source_no", "block"])
              .withColumn("words", F.least("words", F.col("take") - F.col("at"))).where("words > 0")
-             .select("source_no", "start", "doc_id", "content", "shard", "place", "at", "from_word", "words"))
+             .select("source_no", "start", "doc_id", "content", "shard", "place", "at", "from_word", "words",
+                     (F.col("from_word") + F.col("words") == F.col("size")).alias("ends")))
     return placed, spans
 
 
 def mixture_blocks(spark: SparkSession, docs: DataFrame, **options) -> DataFrame:
     """The mixture itself: (shard, place, source_no, n_words, doc_ids, text), one row per block.
 
-    Words are joined by single spaces. Options are those of ``mixture_spans``.
+    Texts keep their spaces and line breaks, and ``DOCUMENT_END`` follows the end of each document.
+    Options are those of ``mixture_spans``.
     """
     _, spans = mixture_spans(spark, docs, **options)
     text = F.coalesce(F.col("text"), F.lit(""))
     texts = (docs.select("doc_id", F.xxhash64(text).alias("content"), text.alias("text"))
              .groupBy("doc_id", "content").agg(F.first("text").alias("text")))
-    words = F.split(F.trim(F.col("text"), F.lit(EDGES)), SPACES)
-    cut = F.array_join(F.slice(words, F.col("from_word").cast("int") + 1, F.col("words").cast("int")), " ")
+    words = F.slice(F.split("text", BEFORE_WORDS), F.col("from_word").cast("int") + 1, F.col("words").cast("int"))
+    cut = F.concat(F.array_join(words, ""), F.when(F.col("ends"), DOCUMENT_END).otherwise(""))
     parts = (spans.join(texts, spans["doc_id"].eqNullSafe(texts["doc_id"]) & (spans["content"] == texts["content"]))
              .select("shard", "place", "source_no", F.struct("at", spans["doc_id"], "words", cut.alias("text")).alias("part")))
     return (parts.groupBy("shard", "place", "source_no").agg(F.array_sort(F.collect_list("part")).alias("parts"))
             .select("shard", "place", "source_no",
                     F.aggregate("parts", F.lit(0).cast("long"), lambda n, p: n + p["words"]).alias("n_words"),
-                    F.col("parts.doc_id").alias("doc_ids"), F.array_join("parts.text", " ").alias("text")))
+                    F.col("parts.doc_id").alias("doc_ids"), F.array_join("parts.text", "").alias("text")))
 
 
 def words_taken(spark: SparkSession, docs: DataFrame) -> DataFrame:
