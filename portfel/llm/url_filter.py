@@ -1,7 +1,7 @@
 """Judges web pages by URL rules, and the rest by trust that spreads over the host graph.
 
-Hosts are joined by the links of their pages, and to the nearest parent host that has
-pages of its own. Trust starts at hosts whose pages rules mostly allow and follows
+Hosts are joined by the links of their pages, and to the domain above them; linked hosts and
+domains without pages of their own take part. Trust starts at hosts whose pages rules mostly allow and follows
 links; distrust starts at hosts whose pages rules mostly block and follows links
 backwards, to hosts that point there. Both are personalised PageRanks. A page without a rule is blocked
 if its host has more distrust than trust.
@@ -49,20 +49,24 @@ def _ruled(pages: DataFrame, hosts: DataFrame, rules: DataFrame) -> DataFrame:
             .withColumn("best", F.array_max(fitting)).drop("rules", "ruled_host"))
 
 
-def host_edges(pages: DataFrame, hosts: DataFrame) -> DataFrame:
-    """(src, dst, links) between hosts that have pages. ``pages`` has host and html."""
+def host_edges(pages: DataFrame) -> DataFrame:
+    """(src, dst, links) between hosts, with or without pages of their own. ``pages`` has host and html.
+
+    Every host is tied to the domain above it, both ways, but not to a top-level domain.
+    """
     links = F.regexp_extract_all("html", F.lit("(?i)(?:href|src)\\s*=\\s*[\"']?\\s*(?:https?:)?//([^/?#\"'\\s>]+)"), F.lit(1))
-    found = (pages.where("host != ''").select(F.col("host").alias("src"), F.explode(F.array_distinct(links)).alias("dst"))
-             .withColumn("dst", F.translate("dst", UPPER, LOWER)).where("src != dst")
+    found = (pages.where("host != ''").select(F.col("host").alias("src"), F.explode_outer(F.array_distinct(links)).alias("dst"))
+             .withColumn("dst", F.translate("dst", UPPER, LOWER))
              .groupBy("src", "dst").agg(F.count("*").alias("links")))
-    known = hosts.select(F.col("host").alias("dst"))
-    above = (hosts.select(F.col("host").alias("src"), F.explode(_parents("host")).alias("dst")).where("src != dst")
-             .join(known, "dst", "left_semi")
-             .groupBy("src").agg(F.max_by("dst", F.length("dst")).alias("dst")))
-    ties = above.select("src", "dst", F.lit(1).cast("long").alias("links"))
+    # Numeric addresses have no domain above them.
+    named = (found.select(F.explode(F.array("src", "dst")).alias("host")).distinct()
+             .where("host is not null and not host rlike '^[0-9.]+(:[0-9]*)?$'"))
+    above = F.filter(_parents("host"), lambda h: F.contains(h, F.lit(".")))
+    ties = (named.select(above.alias("above")).where("size(above) > 1")
+            .select(F.explode(F.expr("transform(sequence(1, size(above) - 1), i -> struct(above[i - 1] as src, above[i] as dst))")).alias("tie"))
+            .select("tie.*").distinct().withColumn("links", F.lit(1).cast("long")))
     both = ties.union(ties.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "links"))
-    return (found.join(known, "dst", "left_semi").select("src", "dst", "links").union(both)
-            .groupBy("src", "dst").agg(F.sum("links").alias("links")))
+    return found.where("src != dst").union(both).groupBy("src", "dst").agg(F.sum("links").alias("links"))
 
 
 def host_trust(work: Workspace, edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
@@ -108,7 +112,13 @@ def judge_pages(spark: SparkSession, pages: DataFrame, rules: tuple[tuple[str, s
         .select("host", *[F.when(2 * F.col(v) >= F.col("pages"), F.col(v)).otherwise(0).alias(name)
                           for v, name in (("allow", "allowed"), ("block", "blocked"))])
         .where("allowed + blocked > 0"))
-    trust = host_trust(work, work.keep(host_edges(read, hosts), "edges"), work.keep(seeds, "seeds"))
+    edges = work.keep(host_edges(read), "edges")
+    # A host without pages counts as one page if a rule for the whole host decides it.
+    others = work.keep(edges.select(F.col("src").alias("host")).union(edges.select("dst")).distinct()
+                       .join(hosts, "host", "left_anti").withColumn("path", F.lit("/")), "others")
+    more = (_ruled(others, others, listed).where(verdict.isNotNull())
+            .select("host", *[(verdict == v).cast("long").alias(name) for v, name in (("allow", "allowed"), ("block", "blocked"))]))
+    trust = host_trust(work, edges, work.keep(seeds.union(more), "seeds"))
     share = trust.select(F.col("host").alias("of"), F.try_divide("trust", F.col("trust") + F.col("distrust")).alias("trust"))
     by_host = F.when(F.col("trust") < least_trust, "block").otherwise("allow")
     return (ruled.join(small_or_shuffled(share), F.col("host") == F.col("of"), "left")
