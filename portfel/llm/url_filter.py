@@ -19,7 +19,9 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"),
          ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 DAMPING = 0.85
-ROUNDS = 8
+# Trust has settled when so little of it, of 1 in all, moved in the last rounds.
+SETTLED = 0.01
+ROUNDS_AT_ONCE = 4
 # Share of trust in a host's trust and distrust from which its pages pass.
 LEAST_TRUST = 0.5
 
@@ -69,8 +71,8 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return found.where("src != dst").union(both).groupBy("src", "dst").agg(F.sum("links").alias("links"))
 
 
-def host_trust(work: Workspace, edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """(host, trust, distrust) of the hosts that either reaches.
+def host_trust(work: Workspace, edges: DataFrame, seeds: DataFrame) -> DataFrame:
+    """(host, trust, distrust) of the hosts that either reaches, however far they are from a seed.
 
     ``seeds`` has host, and allowed and blocked, the pages by which it is trusted or distrusted.
     """
@@ -81,17 +83,25 @@ def host_trust(work: Workspace, edges: DataFrame, seeds: DataFrame, rounds: int
     part = lambda src, dst, trust: (edges.join(sums(src), F.col(src) == F.col("of")).select(
         F.col(src).alias("host"), F.col(dst).alias("to"), (F.col("links") / F.col("all")).alias("part"), F.lit(trust).alias("forward")))
     steps = work.keep(part("src", "dst", True).union(part("dst", "src", False)), "steps")
-    rank = start
-    for k in range(1, rounds + 1):
+    rank, last, reached, k = start, start, -1, 0
+    while True:
+        k += 1
         moved = (rank.join(steps, "host").select(
             F.col("to").alias("host"),
             F.when(F.col("forward"), F.col("trust") * F.col("part") * DAMPING).otherwise(0.0).alias("trust"),
             F.when(~F.col("forward"), F.col("distrust") * F.col("part") * DAMPING).otherwise(0.0).alias("distrust")))
         again = start.select("host", *[(F.col(c) * (1 - DAMPING)).alias(c) for c in ("trust", "distrust")])
         rank = moved.union(again).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
-        if k % 4 == 0 or k == rounds:
-            rank = work.keep(rank, f"rank {k}")
-    return rank
+        if k % ROUNDS_AT_ONCE:
+            continue
+        rank = work.keep(rank, f"rank {k}")
+        change = (rank.union(last.select("host", -F.col("trust"), -F.col("distrust"))).groupBy("host")
+                  .agg(F.abs(F.sum("trust")).alias("trust"), F.abs(F.sum("distrust")).alias("distrust"))
+                  .agg(F.sum("trust"), F.sum("distrust")).first())
+        before, reached = reached, rank.agg(F.count_if(F.col("trust") > 0) + F.count_if(F.col("distrust") > 0)).first()[0]
+        if reached == before and max(change[0] or 0, change[1] or 0) < SETTLED:
+            return rank
+        last = rank
 
 
 def judge_pages(spark: SparkSession, pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES,
