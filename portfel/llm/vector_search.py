@@ -5,8 +5,9 @@ vector; what the search meets are its possible neighbours, and pruning keeps one
 if no kept neighbour is clearly closer to it, so that edges point in many directions.
 Queries walk each shard's graph with a beam, and the shards' best are merged.
 
-Inner products become distances by one more dimension, which brings all stored
-vectors to the same length.
+For the graph, inner products become distances by one more dimension, which brings all
+stored vectors to the same length. Queries rank by the inner product itself: the order is
+the same, but the square of a very long vector's length would drown the differences.
 """
 
 from __future__ import annotations
@@ -33,9 +34,10 @@ CHUNK = 1000
 
 
 def beam_search(points: np.ndarray, edges: np.ndarray, start: int, queries: np.ndarray, beam: int,
-                ) -> tuple[np.ndarray, np.ndarray]:
+                by_product: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Positions and squared distances of the ``beam`` best points met, nearest first (-1: none).
 
+    With ``by_product``, the negative inner product stands for the distance.
     All queries step together: each opens its nearest point that isn't open yet.
     """
     rows = np.arange(len(queries))[:, None]
@@ -43,13 +45,16 @@ def beam_search(points: np.ndarray, edges: np.ndarray, start: int, queries: np.n
     far = np.full((len(queries), beam), np.inf, np.float32)
     opened = np.ones((len(queries), beam), bool)
     ids[:, 0], opened[:, 0] = start, False
-    far[:, 0] = ((queries - points[start]) ** 2).sum(1)
+    far[:, 0] = -(queries * points[start]).sum(1) if by_product else ((queries - points[start]) ** 2).sum(1)
     while not opened.all():
         live = np.flatnonzero(~opened.all(1))
         best = np.argmin(opened[live], 1)
         opened[live, best] = True
         near = edges[ids[live, best]]
-        away = np.einsum("qnd,qnd->qn", d := points[near] - queries[live, None], d)
+        if by_product:
+            away = -np.einsum("qnd,qd->qn", points[near], queries[live])
+        else:
+            away = np.einsum("qnd,qnd->qn", d := points[near] - queries[live, None], d)
         away[near < 0] = np.inf
         all_ids, all_far = np.hstack([ids[live], near]), np.hstack([far[live], away])
         all_open = np.hstack([opened[live], near < 0])
@@ -123,7 +128,7 @@ def _index_shard(longest: float):
     return index
 
 
-def _search_shard(longest: float, k: int):
+def _search_shard(k: int):
     """A function from a shard's index and a block of queries to each query's ``k`` best rows there."""
 
     def search(index: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
@@ -131,13 +136,11 @@ def _search_shard(longest: float, k: int):
         if len(index) and len(queries):
             index = index.sort_values("place", ignore_index=True)
             vectors = np.stack(index["embedding"]).astype(np.float64)
-            rest = np.sqrt(np.maximum(longest**2 - (vectors**2).sum(1), 0))
-            points = np.column_stack([vectors, rest]).astype(np.float32)
+            points = vectors.astype(np.float32)
             edges, asked = np.stack(index["neighbours"]), np.stack(queries["embedding"]).astype(np.float64)
             for low in range(0, len(asked), CHUNK):
                 part = asked[low:low + CHUNK]
-                met, _ = beam_search(points, edges, int(index["start"][0]),
-                                     np.column_stack([part, np.zeros(len(part))]).astype(np.float32), QUERY_BEAM)
+                met, _ = beam_search(points, edges, int(index["start"][0]), part.astype(np.float32), QUERY_BEAM, by_product=True)
                 for query_id, query, near in zip(queries["vec_id"][low:low + CHUNK], part, met, strict=True):
                     near = near[near >= 0]
                     scores = (vectors[near] * query).sum(1)
@@ -179,6 +182,6 @@ def nearest_vectors(spark: SparkSession, rows: DataFrame, is_query: F.Column, k:
     found = (index.withColumn("block", every(blocks)).groupBy("shard", "block")
              .cogroup(asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).withColumn("shard", every(shards))
                       .groupBy("shard", "block"))
-             .applyInPandas(_search_shard(longest or 0.0, k), "query_id bigint, vec_id bigint, score double"))
+             .applyInPandas(_search_shard(k), "query_id bigint, vec_id bigint, score double"))
     place = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
