@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField
 
-from portfel.llm.common import describe_texts, spare_name
+from portfel.llm.common import Workspace, describe_texts, spare_name
 
 WINDOW_WORDS = 13
 # Benchmark text that one pass over the documents looks for. A larger benchmark
-# takes more passes, so tasks need no more memory.
+# takes more passes, each written before the next, so tasks need no more memory.
 PASS_BYTES = 16_000_000
 # Words are runs of digits, letters a to z (A to Z folded) and bytes beyond ASCII.
 FOLDED = bytes(b if b >= 0x80 or 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A
@@ -105,6 +105,7 @@ def find_passages(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, ke
     names = {n: spare_name(docs, n) for n in ("n_words", "n_hit", "items", "contaminated", "spans")}
     n_words, spans, items = (names[n] for n in ("n_words", "spans", "items"))
     out = docs
+    work = Workspace(spark, "passages") if passes > 1 else None
     for k in range(passes):
         part = asked.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k).select("item_id", "text")
         rows = [(r["item_id"], split_words(r["text"].encode())) for r in part.toLocalIterator()]
@@ -115,6 +116,10 @@ def find_passages(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, ke
         out = describe_texts(out, text, held, [
             StructField(n_words, LongType()), StructField(more[0], ArrayType(LongType())),
             StructField(more[1], ArrayType(LongType()))], _matcher(index))
+        if work:
+            out = work.keep(out, f"pass {k}")
+            if k:
+                work.drop(f"pass {k - 1}")
     together = lambda n: F.col(f"`{n} 0`") if passes == 1 else F.flatten(F.array(*[F.col(f"`{n} {k}`") for k in range(passes)]))
     return _summed(out, keep, names, together(spans), together(items)), names
 
