@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portfel.llm import (decontamination, language_id, line_dedup, mixing, near_duplicates, quality, token_counts,
+from portfel.llm import (decontamination, language_id, line_dedup, mixing, near_duplicates, quality, simhash, token_counts,
                          toxicity, url_filter, vector_search)
 from portfel.llm.common import first_bucket
 from portfel.session import checkpoint_root
@@ -81,3 +81,9 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document: (doc_id, n_shingles, component_id)."""
     return near_duplicates.near_duplicate_groups(spark, read_table(spark, folder, "documents")).drop("content", "is_first")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document: (doc_id, fingerprint, component_id)."""
+    groups = simhash.fingerprint_groups(spark, read_table(spark, folder, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
