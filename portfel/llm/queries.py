@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portfel.llm import (decontamination, language_id, line_dedup, mixing, near_duplicates, quality, simhash, token_counts,
-                         toxicity, url_filter, vector_search)
+from portfel.llm import (decontamination, language_id, line_dedup, mixing, near_duplicates, quality, simhash, token_alignment,
+                         token_counts, toxicity, url_filter, vector_search)
 from portfel.llm.common import first_bucket
 from portfel.session import checkpoint_root
 from portfel.sources.tables import read_table
@@ -87,3 +87,9 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document: (doc_id, fingerprint, component_id)."""
     groups = simhash.fingerprint_groups(spark, read_table(spark, folder, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return token_alignment.align_tokens(spark, read_table(spark, folder, "documents"), *files)[0]
