@@ -17,12 +17,12 @@ COMMISSION_RATE = 0.039
 COMMISSION_MINIMUM = 5.0
 TAX_RATE = 0.19
 
-# Decimal types for exact sums.
-PRICE_DECIMAL = "decimal(18,6)"
+# Decimal types for exact sums. Prices keep ten decimals and fees, a thousandth of a price apart, thirteen.
+PRICE_DECIMAL = "decimal(28,10)"
 QUANTITY_DECIMAL = "decimal(20,0)"
-# Quantities in fees: with it, price x rate x quantity keeps all nine decimals.
-FEE_QUANTITY_DECIMAL = "decimal(15,0)"
-ROUNDED_DECIMAL = "decimal(20,2)"
+ANY_QUANTITY_DECIMAL = "decimal(19,0)"
+VALUE_SCALE, FEE_SCALE = 10, 13
+ROUNDED_DECIMAL = "decimal(38,2)"
 
 
 def r0(c: Column) -> Column:
@@ -50,15 +50,27 @@ def decimal_lit(value: float | str) -> Column:
     return F.expr(f"{value}BD")
 
 
+def exact_product(amount: Column, factor: Column, scale: int) -> Column:
+    """A decimal with ten decimals at most, times another one, with ``scale`` decimals and none lost.
+
+    Spark would round the product of two long decimals, so whole part and fraction are multiplied
+    apart. A product with more digits than 37 stops at the largest number that has as many.
+    """
+    whole = F.floor(amount)
+    large = (whole * factor).try_cast(f"decimal(37,{scale})")
+    most = F.when(amount.isNotNull() & factor.isNotNull(), F.expr(f"{'9' * (37 - scale)}BD").cast(f"decimal(37,{scale})"))
+    return F.coalesce(large, most) + (amount - whole).cast("decimal(10,10)") * factor
+
+
 def order_commission(price: Column, filled: Column, rate: float = COMMISSION_RATE,
                      minimum: float = COMMISSION_MINIMUM) -> Column:
     """Exact broker fee of an order: price x filled x rate, at least ``minimum``.
 
     ``price`` and ``filled`` are decimals; a null price counts as 0, so the
-    minimum applies.
+    minimum applies. No price or quantity is too large or too small.
     """
-    value = F.coalesce(price, decimal_lit(0)) * decimal_lit(rate) * filled.cast(FEE_QUANTITY_DECIMAL)
-    return F.greatest(value, decimal_lit(minimum))
+    value = exact_product(F.coalesce(price, decimal_lit(0)), filled.cast(ANY_QUANTITY_DECIMAL), VALUE_SCALE)
+    return F.greatest(exact_product(value, decimal_lit(rate), FEE_SCALE), decimal_lit(minimum))
 
 
 def projected_fee(value: Column, rate: float = COMMISSION_RATE,

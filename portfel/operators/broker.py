@@ -8,7 +8,7 @@ Every ten-field line is typed by these rules:
 * status: trimmed, lower-cased Polish status mapped to the canonical one;
 * quantities: trimmed base-10 integers;
 * price: empty gives null, else the trimmed text with ',' as '.' must be a
-  decimal number;
+  decimal number. Sums use ten of its decimals, and take a price of 10^18 or more as just below that;
 * commission: price x filled x 3.9%, at least 5.00, unrounded;
 * time: Warsaw wall clock 'dd.MM.yyyy HH:mm:ss' to a UTC instant, rejecting
   skipped and repeated DST times.
@@ -24,8 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from portfel.functions.clock import dst_reason, local_time_fields, local_time_instants
-from portfel.functions.money import (COMMISSION_MINIMUM, COMMISSION_RATE, PRICE_DECIMAL,
-                                     order_commission)
+from portfel.functions.money import COMMISSION_MINIMUM, COMMISSION_RATE, PRICE_DECIMAL, order_commission
 from portfel.functions.text import DECIMAL_TEXT, INTEGER_TEXT, utrim
 from portfel.sources.broker_exports import FIELD_NAMES, export_files, file_lines
 
@@ -82,19 +81,15 @@ def typed_lines(lines: DataFrame) -> DataFrame:
         "filled_value": F.when(c("filled_text").rlike(INTEGER_TEXT),
                                c("filled_text").try_cast("bigint")),
         "price_value": F.when(~price_empty & price_numeric, c("price_text").try_cast("double")),
-        # A price too large to be summed exactly is no price either.
-        "price_valid": price_empty | (price_numeric & c("price_text").try_cast(PRICE_DECIMAL).isNotNull()),
+        "price_valid": price_empty | price_numeric,
         "commission_value": F.when(price_numeric & filled_numeric,
                                    F.greatest(raw_fee, F.lit(COMMISSION_MINIMUM))),
-        "price_exact": F.when(~price_empty & price_numeric, c("price_text").try_cast(PRICE_DECIMAL)),
+        "price_exact": F.when(~price_empty & price_numeric, F.coalesce(c("price_text").try_cast(PRICE_DECIMAL),
+                                                                       F.lit("9" * 18).cast(PRICE_DECIMAL))),
         "times": local_time_instants(c("time_fields")),
     })
     time_reason = dst_reason(c("times"))
     checked = values.withColumns({
-        "commission_exact": F.when(
-            c("price_exact").isNotNull() & c("filled_value").isNotNull(),
-            order_commission(c("price_exact"), c("filled_value"), COMMISSION_RATE,
-                             COMMISSION_MINIMUM)),
         "local_time": c("times.local_time"),
         "submission_time": F.when(time_reason.isNull(), c("times.instant")),
         "time_reason": time_reason,
@@ -228,7 +223,9 @@ def order_columns(lines: DataFrame, *more: str) -> DataFrame:
         F.col("commission_value").alias("commission"),
         F.col("order_status").alias("status"),
         "submission_time", "currency", "exchange",
-        "modification_time", "loads", "price_exact", "commission_exact", *more)
+        "modification_time", "loads", "price_exact",
+        F.when(F.col("price_exact").isNotNull(), order_commission(F.col("price_exact"), F.col("filled_value")))
+        .alias("commission_exact"), *more)
 
 
 def lenient_orders(checked: DataFrame) -> DataFrame:

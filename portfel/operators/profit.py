@@ -32,8 +32,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portfel.functions.clock import whole_days
-from portfel.functions.money import (QUANTITY_DECIMAL, ROUNDED_DECIMAL, TAX_RATE,
-                                     exact_r2, order_commission, r2)
+from portfel.functions.money import (ANY_QUANTITY_DECIMAL, PRICE_DECIMAL, QUANTITY_DECIMAL, ROUNDED_DECIMAL, TAX_RATE,
+                                     VALUE_SCALE, exact_product, exact_r2, order_commission, r2)
 
 EXECUTED_STATUSES = ("Filled", "PartiallyFilled")
 BUY = "Buy"
@@ -64,6 +64,13 @@ def order_value() -> Column:
     return F.col("price") * F.col("filled_quantity").cast(QUANTITY_DECIMAL)
 
 
+def _value_of(orders: DataFrame) -> Column:
+    """Exact traded value of an order, also where prices have too many digits for a plain product."""
+    if orders.schema["price"].dataType.simpleString() != PRICE_DECIMAL:
+        return order_value()
+    return exact_product(F.col("price"), F.col("filled_quantity").cast(ANY_QUANTITY_DECIMAL), VALUE_SCALE)
+
+
 def position_sums(executed: DataFrame, keys: Sequence[str],
                   extra: Sequence[Column] = (), only: Column | None = None) -> DataFrame:
     """Exact per-side sums and the trade period per position, before rounding.
@@ -71,15 +78,17 @@ def position_sums(executed: DataFrame, keys: Sequence[str],
     These sums combine associatively, so partial results (map-side, or
     successive stream batches) can be added up in any order. With ``only``,
     rows failing that condition count in no measure (but still form groups).
+    A side without orders adds up to 0; a sum that its type can't hold is null.
     """
     keep = F.lit(True) if only is None else only
     buy = keep & (F.col("order_side") == BUY)
     sell = keep & (F.col("order_side") == SELL)
     qty = F.col("filled_quantity")
     time = F.when(keep, F.col("submission_time"))
+    value = _value_of(executed)
 
     def side_sum(cond: Column, value: Column) -> Column:
-        return F.sum(F.when(cond, value))
+        return F.try_sum(F.when(cond & value.isNotNull(), value).otherwise(0))
 
     return executed.groupBy(*keys).agg(
         F.min(time).alias("trade_period_start"),
@@ -88,25 +97,16 @@ def position_sums(executed: DataFrame, keys: Sequence[str],
         side_sum(sell, qty).alias("sell_quantity"),
         side_sum(buy, F.col("commission")).alias("buy_commission"),
         side_sum(sell, F.col("commission")).alias("sell_commission"),
-        side_sum(buy, order_value()).alias("purchase_value"),
-        side_sum(sell, order_value()).alias("sale_value"),
+        side_sum(buy, value).alias("purchase_value"),
+        side_sum(sell, value).alias("sale_value"),
         *extra,
     )
 
 
 def rounded_totals(sums: DataFrame) -> DataFrame:
     """Position totals from exact sums: quantities, and amounts rounded half to even."""
-    def amount(name: str) -> Column:
-        return exact_r2(F.coalesce(F.col(name), F.lit(0)))
-
-    return sums.withColumns({
-        "buy_quantity": F.coalesce(F.col("buy_quantity"), F.lit(0)).cast("bigint"),
-        "sell_quantity": F.coalesce(F.col("sell_quantity"), F.lit(0)).cast("bigint"),
-        "buy_commission": amount("buy_commission"),
-        "sell_commission": amount("sell_commission"),
-        "purchase_value": amount("purchase_value"),
-        "sale_value": amount("sale_value"),
-    })
+    amounts = ["buy_commission", "sell_commission", "purchase_value", "sale_value"]
+    return sums.withColumns({name: exact_r2(F.col(name)) for name in amounts})
 
 
 def position_totals(executed: DataFrame, keys: Sequence[str],
@@ -163,7 +163,7 @@ def profit_report(orders: DataFrame, keys: Sequence[str], order_by: Sequence[str
 
 
 def _exact_total(name: str) -> Column:
-    return exact_r2(F.coalesce(F.sum(F.col(name).cast(ROUNDED_DECIMAL)), F.lit(0)))
+    return exact_r2(F.coalesce(F.try_sum(F.col(name).try_cast(ROUNDED_DECIMAL)), F.lit(0)))
 
 
 SUMMARY_TOTALS = ["commission_total", "total_tax_amount", "total_net_profit",
