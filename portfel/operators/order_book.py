@@ -18,8 +18,8 @@ STATE_COLUMNS = ["status", "filled_quantity", "commission", "currency", "exchang
                  "price_exact", "commission_exact"]
 
 
-def account_order_book(lines: DataFrame) -> DataFrame:
-    """Upsert canonical export lines into one row per order, the newest export winning.
+def book_entries(lines: DataFrame) -> DataFrame:
+    """One entry per order among canonical export lines: its ``latest`` state, ``files`` and ``first_path``.
 
     ``lines`` carries the canonical columns plus path, line_no,
     modification_time and the exact price and commission. Both steps are
@@ -29,9 +29,19 @@ def account_order_book(lines: DataFrame) -> DataFrame:
     """
     newest = F.struct("modification_time", "path", "line_no", *STATE_COLUMNS)
     per_file = lines.groupBy(*ORDER_KEY, "path").agg(F.max(newest).alias("latest"))
-    book = per_file.groupBy(*ORDER_KEY).agg(
-        F.max("latest").alias("latest"),
-        F.count(F.lit(1)).alias("files"),
-        F.min("path").alias("first_path"))
-    return book.select(*ORDER_KEY, *[F.col(f"latest.{c}").alias(c) for c in STATE_COLUMNS],
-                       "files", "first_path")
+    return merged_entries(per_file.withColumns({"files": F.lit(1).cast("bigint"), "first_path": F.col("path")}))
+
+
+def merged_entries(entries: DataFrame) -> DataFrame:
+    """Entries from different files, merged to one per order; the newest export's state stays, in whatever order files came."""
+    return entries.groupBy(*ORDER_KEY).agg(F.max("latest").alias("latest"), F.sum("files").alias("files"), F.min("first_path").alias("first_path"))
+
+
+def order_states(entries: DataFrame) -> DataFrame:
+    """Entries as an order book: each order with its current state."""
+    return entries.select(*ORDER_KEY, *[F.col(f"latest.{c}").alias(c) for c in STATE_COLUMNS], "files", "first_path")
+
+
+def account_order_book(lines: DataFrame) -> DataFrame:
+    """Merge canonical export lines into one row per order, the newest export winning."""
+    return order_states(book_entries(lines))

@@ -128,7 +128,11 @@ def merge_order_deliveries(target: DataFrame, batch: DataFrame) -> DataFrame:
     ``batch`` has raw order rows. Orders are matched on every identity column
     with nulls equal; a re-run batch only raises the counts.
     """
-    merged = target.unionByName(order_deliveries(batch))
+    return merged_deliveries(target.unionByName(order_deliveries(batch)))
+
+
+def merged_deliveries(merged: DataFrame) -> DataFrame:
+    """One row per order from rows of the merged layout, which may repeat orders."""
     return merged.groupBy(*ORDER_IDENTITY).agg(
         F.min("first_loaded_at").alias("first_loaded_at"),
         F.max("last_loaded_at").alias("last_loaded_at"),

@@ -8,11 +8,13 @@ from pyspark.sql.types import StructType
 
 from portfel.operators import broker
 from portfel.operators import profit
-from portfel.operators.order_book import ORDER_KEY, account_order_book as merge_book
+from portfel.operators.order_book import (ORDER_KEY, account_order_book as merge_book, book_entries, merged_entries,
+                                          order_states)
 from portfel.plans.files import ORDER_FILE_COLUMNS, REPORT_FILE_COLUMNS, summary_text
 from portfel.session import stored
 from portfel.sources.broker_exports import read_export_folder
 from portfel.sources.delimited import read_delimited, write_delimited
+from portfel.sources.kept import KeptTable, kept_folder
 from portfel.sources.outputs import JobRun
 from portfel.sources.tables import order_exports
 
@@ -144,9 +146,27 @@ def order_book(spark: SparkSession, root: str) -> DataFrame:
     return merge_book(broker.canonical_lines(checked_exports(spark, root)))
 
 
+def load_order_book(spark: SparkSession, exports: DataFrame, folder: str) -> KeptTable:
+    """Merge the export files that the order book kept in ``folder`` hasn't taken in yet, and return the book's table.
+
+    An export is known by its path and time. Loading files again changes nothing; an older export that arrives
+    late adds its orders but overwrites no newer state.
+    """
+    entries = lambda files: book_entries(broker.canonical_lines(broker.checked_lines(files)))
+    names = ["path", "modification_time"]
+    book = KeptTable(spark, folder, ORDER_KEY, entries(exports.limit(0)).schema, exports.select(*names).schema)
+    new = exports.join(book.loaded().select(*names), names, "left_anti")
+    book.merge(entries(new), merged_entries, new.select(*names))
+    return book
+
+
 def account_order_book(spark: SparkSession, root: str) -> DataFrame:
-    """Every account's orders in their latest exported state, with the files holding them."""
-    return order_book(spark, root).select(*BOOK_COLUMNS)
+    """Every account's orders in their latest exported state, with the files holding them.
+
+    The book is a kept table: a run merges the files that landed since the last one.
+    """
+    book = load_order_book(spark, order_exports(spark, root), kept_folder(spark, "order-book", root))
+    return order_states(book.rows()).select(*BOOK_COLUMNS)
 
 
 def account_profit_from_exports(spark: SparkSession, root: str) -> DataFrame:

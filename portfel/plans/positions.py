@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from portfel.functions.clock import warsaw_year
 from portfel.operators import orders as ops
 from portfel.operators import holdings, lots, profit
+from portfel.sources.kept import KeptTable, kept_folder
 from portfel.sources.outputs import JobRun
 from portfel.sources.tables import trade_orders
 
@@ -142,9 +144,23 @@ def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return ops.approx_order_value_quantiles(trade_orders(spark, root))
 
 
+def load_deliveries(spark: SparkSession, orders: DataFrame, folder: str) -> DataFrame:
+    """Merge the deliveries that landed since the last load into the table kept in ``folder``, and return the table.
+
+    Deliveries are loaded up to the newest landing time, which the ledger keeps, so loading the same rows again changes nothing.
+    """
+    schema = ops.order_deliveries(orders.limit(0)).schema
+    table = KeptTable(spark, folder, ops.ORDER_IDENTITY, schema, StructType.fromDDL("loaded_upto timestamp"))
+    upto = table.loaded().agg(F.unix_micros(F.max("loaded_upto"))).first()[0]
+    new = orders if upto is None else orders.filter(F.col("loaded_at") > F.timestamp_micros(F.lit(upto)))
+    newest = new.agg(F.max("loaded_at").alias("loaded_upto")).where("loaded_upto is not null")
+    table.merge(ops.order_deliveries(new), ops.merged_deliveries, newest)
+    return table.rows()
+
+
 def merge_trade_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Each distinct order once, with its first and last landing time and delivery count."""
-    return ops.order_deliveries(trade_orders(spark, root))
+    """Every distinct order once, with its landing range and delivery count, in a kept table that each run brings up to date."""
+    return load_deliveries(spark, trade_orders(spark, root), kept_folder(spark, "merged-orders", root))
 
 
 # DuckDB SQL (tables registered as views under their names) stating
