@@ -13,7 +13,7 @@ from portfel.operators import targets as t
 from portfel.operators import upside as u
 from portfel.operators import holdings, profit
 from portfel.session import stored
-from portfel.sources.delimited import read_delimited
+from portfel.sources.delimited import read_checked
 from portfel.sources.outputs import JobRun
 from portfel.sources.tables import price_targets, quote_sheet_rows, trade_orders
 
@@ -87,19 +87,32 @@ QUOTE_FILE_SCHEMA = "instrument string, closing_price double"
 def upside_from_files(spark: SparkSession, targets_folder: str, quotes_folder: str, budget: float = u.BUDGET) -> DataFrame:
     """The upside report from folders of ';' files of price targets and of one session's quotes.
 
-    Columns are found by each file's header. Files that lack one are set aside whole and written
-    as ``rejected``, next to the report. Empty fields are null.
+    Columns are found by each file's header. Files that lack one, empty files and lines with unreadable
+    values are set aside and written as ``rejected``, next to the report. Empty fields are null.
     """
-    def read(folder: str, schema: str) -> tuple[DataFrame, DataFrame]:
-        rows, rejected = read_delimited(spark, folder, StructType.fromDDL(schema))
-        texts = {name: F.nullif(F.col(name), F.lit("")) for name, kind in rows.dtypes if kind == "string"}
-        return rows.withColumns(texts), rejected
+    return _project_files(spark, targets_folder, quotes_folder, budget)[0].orderBy("instrument", "created_by", "created_at")
 
-    targets, bad_targets = read(targets_folder, TARGET_FILE_SCHEMA)
-    quotes, bad_quotes = read(quotes_folder, QUOTE_FILE_SCHEMA)
+
+def upside_file_rejects(spark: SparkSession, targets_folder: str, quotes_folder: str, budget: float = u.BUDGET) -> DataFrame:
+    """What the upside report from files sets aside: (folder, reason, instrument, column_name, value).
+
+    One row for each unreadable value and for each unusable file. The report over the other lines is written too.
+    """
+    return _project_files(spark, targets_folder, quotes_folder, budget)[1].drop("file")
+
+
+def _project_files(spark: SparkSession, targets_folder: str, quotes_folder: str, budget: float) -> tuple[DataFrame, DataFrame]:
+    """The written upside report from folders of files, and the written rejects with the file of each."""
+    def read(name: str, folder: str, schema: str) -> tuple[DataFrame, DataFrame]:
+        rows, rejects = read_checked(spark, folder, StructType.fromDDL(schema), "instrument")
+        null_if_empty = lambda df: df.withColumns({c: F.nullif(F.col(c), F.lit("")) for c, kind in df.dtypes if kind == "string"})
+        return null_if_empty(rows), null_if_empty(rejects).select(F.lit(name).alias("folder"), "reason", "instrument", "column_name", "value", "file")
+
+    targets, bad_targets = read("targets", targets_folder, TARGET_FILE_SCHEMA)
+    quotes, bad_quotes = read("quotes", quotes_folder, QUOTE_FILE_SCHEMA)
     run = JobRun(spark, "upside-from-files", f"{targets_folder}\n{quotes_folder}")
-    run.table(bad_targets.union(bad_quotes), "rejected")
-    return run.text(u.upside_report(targets, quotes, budget), "report").orderBy("instrument", "created_by", "created_at")
+    rejects = run.table(bad_targets.union(bad_quotes), "rejected")
+    return run.text(u.upside_report(targets, quotes, budget), "report"), rejects
 
 
 def latest_price_targets(spark: SparkSession, root: str) -> DataFrame:
