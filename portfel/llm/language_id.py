@@ -7,11 +7,11 @@ families and then between the languages of the chosen one.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from itertools import combinations
 
 import numpy as np
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ ROWS_PER_LANGUAGE = 1000
 # Profiles with at least this cosine belong to one family.
 FAMILY_COSINE = 0.5
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 # Letters a to z and bytes beyond ASCII stay, A to Z are folded, the rest are spaces.
 LETTERS = bytes(b if b >= 0x80 or 0x61 <= b <= 0x7A else b + 32 if 0x41 <= b <= 0x5A else 0x20 for b in range(256))
 

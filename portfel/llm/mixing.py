@@ -98,7 +98,9 @@ def _slots(targets: DataFrame, block: int, shards: int, seed: int) -> DataFrame:
     steps = F.array(*[F.lit(s) for s in STEPS])
     chosen = F.filter(steps, lambda s: F.col("whole_blocks") % s != 0)
     step = F.get(chosen, F.pmod(draw, F.size(chosen)).cast("int"))
-    permuted = (F.col("slot") * step + F.pmod(draw, F.col("whole_blocks"))) % F.col("whole_blocks")
+    # The product of two long numbers needs decimals once there are billions of blocks.
+    exact = lambda kind: ((F.col("slot").cast(kind) * step.cast(kind) + F.pmod(draw, F.col("whole_blocks"))) % F.col("whole_blocks")).cast("long")
+    permuted = F.when(F.col("whole_blocks") < 2**31, exact("long")).otherwise(exact("decimal(18,0)"))
     place = F.xxhash64(F.lit(seed), "source_no", "pass", "slot")
     return rows.select(
         "source_no", F.when(F.col("slot") < F.col("whole_blocks"), permuted).otherwise(F.col("slot")).alias("block"),

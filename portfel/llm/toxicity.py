@@ -42,12 +42,15 @@ LOOKALIKES = {
 
 
 class _Folding(dict):
-    """Character translation that decides on each new character once: letters stay, others part words."""
+    """Character translation that decides on each new character once: letters stay, others part words.
 
-    def __missing__(self, code: int) -> int:
-        char = chr(code)
-        plain = LOOKALIKES.get(char, char)
-        self[code] = ord(plain) if unicodedata.category(plain)[0] in "LM" else 0x20
+    Characters without width vanish, and wide, raised or joined letters become plain ones.
+    """
+
+    def __missing__(self, code: int) -> str:
+        plain = "" if unicodedata.category(chr(code)) == "Cf" else unicodedata.normalize("NFKC", chr(code)).lower()
+        letters = (LOOKALIKES.get(c, c) for c in plain)
+        self[code] = "".join(c if unicodedata.category(c)[0] in "LM" else " " for c in letters)
         return self[code]
 
 

@@ -1,7 +1,7 @@
 """Judges web pages by URL rules, and the rest by trust that spreads over the host graph.
 
-Hosts are joined by the links of their pages, and to the domain above them; linked hosts and
-domains without pages of their own take part. Trust starts at hosts whose pages rules mostly allow and follows
+Hosts are joined by the links of their pages, and to the domain above them unless strangers share
+that domain; linked hosts and domains without pages of their own take part. Trust starts at hosts whose pages rules mostly allow and follows
 links; distrust starts at hosts whose pages rules mostly block and follows links
 backwards, to hosts that point there. Both are personalised PageRanks. A page without a rule is blocked
 if its host has more distrust than trust.
@@ -18,6 +18,9 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # host, path and verdict. A rule covers subdomains, and the longest that fits decides.
 RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"),
          ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
+# Domains under which anyone can register: general names below a country's, and those with more subdomains than one owner has.
+REGISTRIES = r"^(ac|co|com|edu|gob|gov|gouv|ltd|me|mil|ne|net|nom|or|org|plc|sch)\.[a-z]{2}$"
+SUBDOMAINS = 100
 DAMPING = 0.85
 # Trust has settled when so little of it, of 1 in all, moved in the last rounds.
 SETTLED = 0.01
@@ -54,7 +57,7 @@ def _ruled(pages: DataFrame, hosts: DataFrame, rules: DataFrame) -> DataFrame:
 def host_edges(pages: DataFrame) -> DataFrame:
     """(src, dst, links) between hosts, with or without pages of their own. ``pages`` has host and html.
 
-    Every host is tied to the domain above it, both ways, but not to a top-level domain.
+    Every host is tied to the domain above it, both ways, but not to a top-level or other shared domain.
     """
     links = F.regexp_extract_all("html", F.lit("(?i)(?:href|src)\\s*=\\s*[\"']?\\s*(?:https?:)?//([^/?#\"'\\s>]+)"), F.lit(1))
     found = (pages.where("host != ''").select(F.col("host").alias("src"), F.explode_outer(F.array_distinct(links)).alias("dst"))
@@ -63,10 +66,12 @@ def host_edges(pages: DataFrame) -> DataFrame:
     # Numeric addresses have no domain above them.
     named = (found.select(F.explode(F.array("src", "dst")).alias("host")).distinct()
              .where("host is not null and not host rlike '^[0-9.]+(:[0-9]*)?$'"))
-    above = F.filter(_parents("host"), lambda h: F.contains(h, F.lit(".")))
+    above = F.filter(_parents("host"), lambda h: F.contains(h, F.lit(".")) & ~h.rlike(REGISTRIES))
     ties = (named.select(above.alias("above")).where("size(above) > 1")
             .select(F.explode(F.expr("transform(sequence(1, size(above) - 1), i -> struct(above[i - 1] as src, above[i] as dst))")).alias("tie"))
             .select("tie.*").distinct().withColumn("links", F.lit(1).cast("long")))
+    shared = ties.groupBy("dst").agg(F.count("*").alias("below")).where(F.col("below") > SUBDOMAINS)
+    ties = ties.join(shared, "dst", "left_anti").select("src", "dst", "links")
     both = ties.union(ties.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "links"))
     return found.where("src != dst").union(both).groupBy("src", "dst").agg(F.sum("links").alias("links"))
 

@@ -157,7 +157,7 @@ def _search_shard(k: int):
 def nearest_vectors(spark: SparkSession, rows: DataFrame, is_query: F.Column, k: int = 20) -> DataFrame:
     """(query_id, rank, vec_id, score): up to ``k`` other rows with the largest inner product.
 
-    Needs vec_id and embedding, an array of numbers of one length. Ties go to the smaller vec_id. Rows whose vector is
+    Needs vec_id and embedding, an array of numbers. Vectors of another length than most have take no part. Ties go to the smaller vec_id. Rows whose vector is
     null, empty, zero or holds null or non-finite numbers take no part, nor do rows without vec_id.
     Equal vectors are one point of the graph, with the ids that can be among ``k`` answers.
     """
@@ -166,6 +166,8 @@ def nearest_vectors(spark: SparkSession, rows: DataFrame, is_query: F.Column, k:
     number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
     good = F.forall(vector, number) & F.exists(vector, lambda x: x != 0)
     valid = rows.select("vec_id", vector.cast("array<double>").alias("embedding")).where(F.col("vec_id").isNotNull() & good).distinct()
+    lengths = valid.groupBy(F.size("embedding").alias("size")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "size").first()
+    valid = valid.where(F.size("embedding") == (lengths["size"] if lengths else 0))
     square = F.aggregate(vector, F.lit(0.0), lambda s, x: s + x * x)
     same = W.partitionBy("embedding").orderBy("vec_id")
     points = work.keep(valid.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1)
