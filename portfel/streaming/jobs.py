@@ -20,6 +20,7 @@ from portfel.operators import broker, profit
 from portfel.operators.orders import ORDER_IDENTITY, order_deliveries
 from portfel.operators.quotes import QUOTE_COLUMNS, latest_session, quote_books_of
 from portfel.operators.upside import REPORT_COLUMNS, upside_report
+from portfel.session import stored
 from portfel.streaming.tables import BatchFolders, ChangeTable, VersionedTable
 
 
@@ -207,50 +208,74 @@ def quote_ingest(rows: DataFrame, targets: DataFrame, out: StreamOutput,
 
     A workbook counts as complete once rows of a later workbook (by name,
     which carries the session date) have landed; ``flush_quotes`` judges the
-    rest when the input has drained. The upside report is recomputed only
+    rest when the input has drained. A batch judges only workbooks that it completed
+    or brought more rows of. The upside report is recomputed only
     when the quotes of the latest session change.
     """
     staged = BatchFolders(out.table("rows"))
 
     def land(batch: DataFrame, batch_id: int) -> None:
         staged.write(batch, batch_id)
-        publish_quotes(batch.sparkSession, out, rows.schema, targets, batch_id, final=False)
+        publish_quotes(batch.sparkSession, out, rows.schema, targets, final=False)
 
     return _start(rows.writeStream.foreachBatch(land), out.checkpoint, available_now)
 
 
-def publish_quotes(spark: SparkSession, out: StreamOutput, schema: StructType, targets: DataFrame,
-                   version: int, final: bool) -> None:
-    """Judge the staged workbooks that are complete and rewrite quotes, rejects and upside."""
-    all_rows = BatchFolders(out.table("rows")).read(spark, schema)
+JUDGED = "workbook string, upto bigint"
+
+
+def _judged(spark: SparkSession, out: StreamOutput) -> DataFrame:
+    """The last judgement of each workbook: its number as ``batch``, and the last staged batch that it saw."""
+    judged = BatchFolders(out.table("judged")).read_with_batch(spark, StructType.fromDDL(JUDGED))
+    return judged.groupBy("workbook").agg(F.max("batch").alias("batch"), F.max("upto").alias("upto"))
+
+
+def publish_quotes(spark: SparkSession, out: StreamOutput, schema: StructType, targets: DataFrame, final: bool) -> None:
+    """Judge the complete workbooks with rows that no judgement has seen; update quotes, rejects and upside.
+
+    Judgements are numbered in one row, whoever asks for them. The entry in ``judged`` comes last, so one that
+    fails before it is repeated under its number.
+    """
+    rows = BatchFolders(out.table("rows")).read_with_batch(spark, schema)
+    landed = rows.groupBy("workbook").agg(F.max("batch").alias("upto"))
     if not final:
-        newest = all_rows.select(F.max("workbook")).scalar()
-        all_rows = all_rows.filter(F.col("workbook") < newest)
-    books = quote_books_of(all_rows)
+        landed = landed.filter(F.col("workbook") < rows.select(F.max("workbook")).scalar())
+    before = _judged(spark, out)
+    seen = before.select("workbook", F.col("upto").alias("seen"))
+    due = stored(landed.join(seen, "workbook", "left").filter("seen is null or upto > seen").drop("seen"), "due-workbooks")
+    if due.isEmpty():
+        return
+    number = before.agg(F.coalesce(F.max("batch"), F.lit(0))).first()[0] + 1
+    books = quote_books_of(rows.drop("batch").join(due, "workbook", "left_semi").select(*schema.fieldNames()))
     quotes = books.quotes
-    VersionedTable(out.table("quotes")).write(quotes, version)
-    VersionedTable(out.table("rejects")).write(books.rejects, version)
-    quotes_now = VersionedTable(out.table("quotes")).read(spark, quotes.schema)
-    upside = VersionedTable(out.table("upside"))
-    newest_quotes = latest_session(quotes_now)
+    BatchFolders(out.table("quotes")).write(quotes, number)
+    BatchFolders(out.table("rejects")).write(books.rejects, number)
+    BatchFolders(out.table("judged")).write(due, number)
+
+    newest_quotes = latest_session(judged_rows(spark, out, "quotes", quotes.schema))
     digest = F.sum(F.xxhash64(*newest_quotes.columns).cast("decimal(38,0)"))
     state = newest_quotes.agg(F.concat_ws(" ", F.count("*"), digest)).first()[0]
     marker = VersionedTable(out.table("upside_state"))
     marker_schema = StructType.fromDDL("state string")
     if state != marker.read(spark, marker_schema).agg(F.max("state")).first()[0]:
-        upside.write(upside_report(targets, newest_quotes), version)
-        marker.write(spark.createDataFrame([(state,)], marker_schema), version)
+        VersionedTable(out.table("upside")).write(upside_report(targets, newest_quotes), number)
+        marker.write(spark.createDataFrame([(state,)], marker_schema), number)
 
 
 def flush_quotes(spark: SparkSession, out: StreamOutput, schema: StructType,
                  targets: DataFrame) -> None:
     """Judge every staged workbook once the input has drained."""
-    latest = VersionedTable(out.table("quotes")).latest_version(spark)
-    publish_quotes(spark, out, schema, targets, (latest or 0) + 1, final=True)
+    publish_quotes(spark, out, schema, targets, final=True)
+
+
+def judged_rows(spark: SparkSession, out: StreamOutput, table: str, schema: StructType) -> DataFrame:
+    """The rows of ``table`` ('quotes' or 'rejects') from the last judgement of each workbook."""
+    rows = BatchFolders(out.table(table)).read_with_batch(spark, schema)
+    return rows.join(_judged(spark, out).select("workbook", "batch"), ["workbook", "batch"], "left_semi").select(*schema.fieldNames())
 
 
 def quote_tables(spark: SparkSession, out: StreamOutput, quotes_schema: StructType) -> DataFrame:
-    return VersionedTable(out.table("quotes")).read(spark, quotes_schema).select(*QUOTE_COLUMNS)
+    return judged_rows(spark, out, "quotes", quotes_schema).select(*QUOTE_COLUMNS)
 
 
 def upside_table(spark: SparkSession, out: StreamOutput, schema: StructType) -> DataFrame:

@@ -15,7 +15,7 @@ from portfel.operators.quotes import latest_session, quote_books_of
 from portfel.operators.upside import upside_report
 from portfel.sources.tables import order_exports, price_targets, quote_sheet_rows, trade_orders
 from portfel.streaming import jobs
-from portfel.streaming.tables import BatchFolders, ChangeTable, VersionedTable
+from portfel.streaming.tables import BatchFolders, ChangeTable
 from tests.duck_compare import rows_of_spark
 
 SLICES = 4
@@ -107,7 +107,25 @@ def test_quote_ingest_stream(spark, odd_tables):
                        lambda stream, out: jobs.quote_ingest(stream, targets, out))
     jobs.flush_quotes(spark, out, rows.schema, targets)
     assert rows_of_spark(jobs.quote_tables(spark, out, books.quotes.schema)) == rows_of_spark(books.quotes)
-    got_rejects = VersionedTable(out.table("rejects")).read(spark, books.rejects.schema)
+    got_rejects = jobs.judged_rows(spark, out, "rejects", books.rejects.schema)
     assert rows_of_spark(got_rejects) == rows_of_spark(books.rejects)
     want_upside = upside_report(targets, latest_session(books.quotes))
     assert rows_of_spark(jobs.upside_table(spark, out, want_upside.schema)) == rows_of_spark(want_upside)
+
+
+def test_flushes_do_not_hide_later_quotes_or_judge_workbooks_again(spark, odd_tables):
+    rows, targets = quote_sheet_rows(spark, odd_tables).cache(), price_targets(spark, odd_tables)
+    names = sorted(r.workbook for r in rows.select("workbook").distinct().collect())
+    out = jobs.StreamOutput(fresh_folder(spark, "stream-out"))
+    staged = BatchFolders(out.table("rows"))
+    early = rows.filter(F.col("workbook") <= names[len(names) // 2])
+    staged.write(early, 0)
+    for _ in range(2):
+        jobs.flush_quotes(spark, out, rows.schema, targets)
+    staged.write(rows.filter(F.col("workbook") > names[len(names) // 2]), 1)
+    jobs.publish_quotes(spark, out, rows.schema, targets, final=False)
+    jobs.flush_quotes(spark, out, rows.schema, targets)
+    quotes = quote_books_of(rows).quotes
+    assert rows_of_spark(jobs.quote_tables(spark, out, quotes.schema)) == rows_of_spark(quotes)
+    judged = BatchFolders(out.table("judged")).read(spark)
+    assert judged.count() == len(names) and judged.select("workbook").distinct().count() == len(names)
