@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from portfel.functions.clock import dst_reason, local_time_fields, local_time_instants
 from portfel.functions.money import COMMISSION_MINIMUM, COMMISSION_RATE, PRICE_DECIMAL, order_commission
 from portfel.functions.text import DECIMAL_TEXT, INTEGER_TEXT, utrim
+from portfel.session import stored
 from portfel.sources.broker_exports import FIELD_NAMES, export_files, file_lines
 
 # Polish order statuses (lower case) and the canonical status they stand for.
@@ -138,6 +139,17 @@ def checked_lines(exports: DataFrame) -> DataFrame:
         "loads", F.col("header_line").isNotNull() & (F.col("bad_lines") == 0))
 
 
+def checked_spread_lines(lines: DataFrame) -> DataFrame:
+    """Like ``checked_lines``, for files whose lines are spread over many tasks.
+
+    No window gathers a file. Its lines are typed once and stored, its bad lines are counted where
+    they lie, and the outcome, one row per file, is joined back.
+    """
+    typed = stored(typed_lines(lines), "typed-lines")
+    outcomes = stored(typed.groupBy("path").agg(F.count("reason").alias("bad_lines")), "file-outcomes")
+    return typed.join(outcomes, "path").withColumn("loads", F.col("header_line").isNotNull() & (F.col("bad_lines") == 0))
+
+
 def data_lines(checked: DataFrame) -> DataFrame:
     """The data lines (non-empty, after the header) of checked lines."""
     return checked.filter("is_data")

@@ -16,6 +16,7 @@ from portfel.sources.broker_exports import read_export_folder
 from portfel.sources.delimited import read_delimited, write_delimited
 from portfel.sources.kept import KeptTable, kept_folder
 from portfel.sources.outputs import JobRun
+from portfel.sources.spread_exports import LARGE_FILE, spread_lines
 from portfel.sources.tables import order_exports
 
 BOOK_COLUMNS = ORDER_KEY + ["status", "filled_quantity", "commission", "currency", "exchange",
@@ -108,7 +109,19 @@ def export_portfolio_summary(spark: SparkSession, root: str) -> DataFrame:
     return _write_export_reports(spark, root)[1]
 
 
-def export_folder_reports(spark: SparkSession, folder: str) -> DataFrame:
+def checked_folder(spark: SparkSession, folder: str, large_from: int = LARGE_FILE) -> DataFrame:
+    """Every line of every export file below ``folder`` with its file's outcome.
+
+    A file of ``large_from`` bytes or more is read by several tasks, a smaller one by a single task.
+    """
+    files = read_export_folder(spark, folder)
+    whole = broker.checked_lines(files.filter(F.col("length") < large_from))
+    if files.filter(F.col("length") >= large_from).select("path").isEmpty():
+        return whole
+    return whole.unionByName(broker.checked_spread_lines(spread_lines(spark, folder, large_from)))
+
+
+def export_folder_reports(spark: SparkSession, folder: str, large_from: int = LARGE_FILE) -> DataFrame:
     """Normalise every export file below ``folder`` and report on each that loads; one row per file.
 
     Written are the rejects, and per file that loads its orders, summary and instrument table as text.
@@ -116,7 +129,7 @@ def export_folder_reports(spark: SparkSession, folder: str) -> DataFrame:
     doesn't load, be it empty or not decodable, stops no other.
     """
     exports, run = read_export_folder(spark, folder), JobRun(spark, "export-folder", folder)
-    judged = run.table(broker.orders_and_rejects(broker.checked_lines(exports), "price_exact", "commission_exact"),
+    judged = run.table(broker.orders_and_rejects(checked_folder(spark, folder, large_from), "price_exact", "commission_exact"),
                        "lines", partition_by=["kind"])
     orders = _exact_orders(judged.filter("kind = 'order'")).withColumn("export_file", F.col("path"))
     columns = ["export_file", *ORDER_FILE_COLUMNS]

@@ -30,13 +30,18 @@ FIELD_NAMES = ["status", "instrument_symbol", "exchange", "side", "quantity", "f
                "price_limit", "currency", "activation_limit", "order_date"]
 
 
+def folder_root(spark: SparkSession, folder: str) -> str:
+    """The full path of ``folder`` on its file system, with a slash at the end."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().getPath().rstrip("/") + "/"
+
+
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below ``folder`` as a row of path (below the folder), modification_time, length and content.
 
     Spark skips empty files, so they are added from the list of file names that it keeps anyway.
     """
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    root = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().getPath().rstrip("/") + "/"
+    root = folder_root(spark, folder)
     source = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     below = F.substring(F.col("path"), F.locate(root, F.col("path")) + len(root), F.length("path"))
     files = source.withColumn("path", below).withColumnRenamed("modificationTime", "modification_time")
@@ -96,17 +101,20 @@ def file_lines(files: DataFrame) -> DataFrame:
     """
     exploded = files.select("path", "modification_time", "account", "encoding", "header_line",
                             F.posexplode("raw_lines").alias("pos", "raw"))
-    cleaned = exploded.select(
-        "path", "modification_time", "account", "encoding", "header_line",
-        (F.col("pos") + 1).cast("int").alias("line_no"),
-        clean_line(F.col("raw")).alias("line"))
+    return with_fields(exploded.withColumn("line_no", (F.col("pos") + 1).cast("int")))
+
+
+def with_fields(numbered: DataFrame) -> DataFrame:
+    """Numbered raw lines of files, cleaned and split into fields."""
+    cleaned = numbered.select("path", "modification_time", "account", "encoding", "header_line", "line_no",
+                              clean_line(F.col("raw")).alias("line"))
     is_data = F.coalesce(F.col("line_no") > F.col("header_line"), F.lit(False)) & (
         F.col("line") != F.lit(""))
-    with_fields = cleaned.withColumn("is_data", is_data).withColumn(
+    split = cleaned.withColumn("is_data", is_data).withColumn(
         "fields", F.when(F.col("is_data"), split_fields(F.col("line"))))
     count = F.size("fields")
     ten = count == 10
-    return with_fields.select(
+    return split.select(
         "path", "modification_time", "account", "encoding", "header_line", "line_no", "line",
         "is_data",
         F.when(F.col("is_data"), count).cast("int").alias("field_count"),
