@@ -4,8 +4,10 @@ Within an account and instrument, orders run in time. Each sale takes shares fro
 oldest purchases that still have some; shares sold when none are left are uncovered,
 and later purchases never cover them. Running sums say it all: with ``net`` the shares
 bought less those sold so far, the shares sold without cover are the deepest ``net`` has
-been below zero, and the shares left are ``net`` plus those. The windows stream over
-sorted rows, so a long position spills to disk rather than filling memory.
+been below zero, and the shares left are ``net`` plus those.
+
+Orders are summed day by day. Each day of a position starts with an opening row that holds the
+totals of its earlier days, so the days of a huge position are worked on in different tasks.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -41,6 +43,16 @@ def is_sale() -> Column:
     return F.col("order_side") == SELL
 
 
+def opening_rows(trades: DataFrame, so_far: WindowSpec) -> DataFrame:
+    """For every day on which a position traded, what the days before add up to, and how deep ``net`` has been by then."""
+    days = trades.withColumn("net", F.sum("moved").over(so_far)).groupBy(*POSITION, "day").agg(
+        F.sum("shares_in").alias("shares_in"), F.sum("spent_in").alias("spent_in"), F.sum("moved").alias("moved"),
+        F.min("net").alias("dip"))
+    earlier = Window.partitionBy(*POSITION).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    opened = days.withColumns({c: F.sum(c).over(earlier) for c in ("shares_in", "spent_in", "moved")})
+    return opened.withColumn("deepest", F.min(F.coalesce("moved", F.lit(0)) + F.col("dip")).over(earlier)).drop("dip")
+
+
 def matched_orders(orders: DataFrame) -> DataFrame:
     """Executed orders, each once, with the money moved and the shares covered.
 
@@ -53,18 +65,23 @@ def matched_orders(orders: DataFrame) -> DataFrame:
     shares = F.col("filled_quantity")
     trades = executed_once(orders).filter("submission_time is not null and filled_quantity > 0").select(
         *POSITION, "order_side", "submission_time", "commission", shares, F.coalesce("price", F.lit(0)).alias("price"),
-        F.when(is_buy(), value + F.col("commission")).otherwise(value - F.col("commission")).alias("amount"))
-    in_time = Window.partitionBy(*POSITION).orderBy("submission_time", "order_side", "price", "filled_quantity", "commission")
+        F.when(is_buy(), value + F.col("commission")).otherwise(value - F.col("commission")).alias("amount"),
+        F.floor(F.unix_micros("submission_time") / F.lit(DAY_MICROS)).alias("day")).withColumns({
+            "shares_in": F.when(is_buy(), shares), "spent_in": F.when(is_buy(), F.col("amount")),
+            "moved": F.when(is_buy(), shares).otherwise(-shares)})
+    # Opening rows have no time, so they come first.
+    in_time = Window.partitionBy(*POSITION, "day").orderBy("submission_time", "order_side", "price", "filled_quantity", "commission")
     so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = in_time.rowsBetween(Window.unboundedPreceding, -1)
-    summed = trades.withColumns({
-        "bought": F.coalesce(F.sum(F.when(is_buy(), shares)).over(so_far), F.lit(0)),
-        "spent": F.coalesce(F.sum(F.when(is_buy(), F.col("amount"))).over(so_far), F.lit(0)),
-        "net": F.sum(F.when(is_buy(), shares).otherwise(-shares)).over(so_far),
+    summed = trades.unionByName(opening_rows(trades, so_far), allowMissingColumns=True).withColumns({
+        "bought": F.coalesce(F.sum("shares_in").over(so_far), F.lit(0)),
+        "spent": F.coalesce(F.sum("spent_in").over(so_far), F.lit(0)),
+        "net": F.coalesce(F.sum("moved").over(so_far), F.lit(0)),
     })
-    uncovered = F.greatest(F.lit(0), -F.coalesce(F.min("net").over(before), F.lit(0)))
+    deepest = F.least(F.min("net").over(before), F.min("deepest").over(before))
+    uncovered = F.greatest(F.lit(0), -deepest)
     left = F.greatest(F.col("net") + F.col("uncovered"), F.lit(0))
-    return summed.withColumn("uncovered", uncovered).select(
+    return summed.withColumn("uncovered", uncovered).filter("submission_time is not null").select(
         *POSITION, "order_side", "submission_time", "filled_quantity", "amount", "bought", "spent",
         (F.col("bought") - left).alias("used"),
         F.when(is_sale(), F.col("net") + shares + F.col("uncovered") - left).alias("covered"))
