@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portfel.llm.common import Workspace, small_or_shuffled
+
 CACHE_SCHEMA = "content binary, n_tokens bigint, tokenizer string"
 # Pieces whose counts a task remembers, which bounds its memory.
 REMEMBERED = 400_000
@@ -90,10 +92,13 @@ def count_tokens(spark: SparkSession, docs: DataFrame, tokenizer_file: str, cach
     tokenizer = hashlib.sha256(definition.encode()).hexdigest()
     whole = F.coalesce(F.col(text), F.lit(""))
     content = F.unhex(F.sha2(whole, 256))
-    texts = (docs.select(content.alias("content"), whole.alias("text"))
-             .groupBy("content").agg(F.first("text").alias("text")))
-    missing = texts.join(_cached(spark, cache_folder, tokenizer), "content", "left_anti")
-    (missing.select("content", "text")
+    texts = docs.select(content.alias("content"), whole.alias("text"))
+    known = _cached(spark, cache_folder, tokenizer)
+    if not known.isEmpty():
+        # Digests alone are compared with the cache, so texts that it knows are never shuffled.
+        missing = Workspace(spark, "tokens").keep(texts.select("content").distinct().join(known, "content", "left_anti"), "missing")
+        texts = texts.join(small_or_shuffled(missing), "content", "left_semi")
+    (texts.groupBy("content").agg(F.first("text").alias("text"))
      .mapInArrow(_encoder(definition), "content binary, n_tokens bigint")
      .withColumn("tokenizer", F.lit(tokenizer))
      .write.mode("append").partitionBy("tokenizer").parquet(cache_folder))
