@@ -33,6 +33,7 @@ HIGHEST_RETURN = 10.0
 STEP_DAYS = 7
 MOMENTS = 8
 HALVINGS = 60
+ACCOUNTS_AT_ONCE = 500
 
 
 def is_buy() -> Column:
@@ -128,31 +129,37 @@ def fifo_gain_by_year(orders: DataFrame, tax_rate: float = TAX_RATE) -> DataFram
 
 
 @F.pandas_udf(DoubleType())
-def yearly_return(steps: pd.Series, final_value: pd.Series) -> pd.Series:
+def yearly_return(middles: pd.Series, moments: pd.Series, final_value: pd.Series) -> pd.Series:
     """The rate at which each account's flows and final value add up to 0, by halving; null without a change of sign.
 
-    A step holds its middle, in years before the end, and the moments of its flows around it.
+    An account has the middle of each of its steps, in years before the end, and one after the other the ``MOMENTS``
+    moments of each step's flows around it. Accounts are worked on a few at a time, which bounds the memory.
     """
-    owner = np.repeat(np.arange(len(steps)), steps.str.len())
-    rows = [step for account in steps for step in account]
-    middle = np.array([r["middle"] for r in rows])
-    moments = np.array([r["moments"] for r in rows]).reshape(len(rows), MOMENTS)
-    factorials = np.array([math.factorial(k) for k in range(MOMENTS)])
+    parts = [slice(low, low + ACCOUNTS_AT_ONCE) for low in range(0, len(middles), ACCOUNTS_AT_ONCE)]
+    return pd.Series([rate for part in parts for rate in _rates(middles[part], moments[part], final_value[part].to_numpy())], dtype=float)
+
+
+def _rates(middles: pd.Series, moments: pd.Series, final_value: np.ndarray) -> np.ndarray:
+    owner = np.repeat(np.arange(len(middles)), middles.str.len())
+    middle = np.concatenate([*middles])
+    terms = np.concatenate([*moments]).reshape(-1, MOMENTS).T / np.array([[math.factorial(k)] for k in range(MOMENTS)])
 
     def worth(log_rate: np.ndarray) -> np.ndarray:
         rate = log_rate[owner]
-        around = (moments * rate[:, None] ** np.arange(MOMENTS) / factorials).sum(axis=1)
-        return np.bincount(owner, np.exp(rate * middle) * around, len(steps)) + final_value.to_numpy()
+        around = terms[-1]
+        for term in terms[-2::-1]:
+            around = around * rate + term
+        return np.bincount(owner, np.exp(rate * middle) * around, len(middles)) + final_value
 
-    low = np.full(len(steps), math.log1p(LOWEST_RETURN))
-    high = np.full(len(steps), math.log1p(HIGHEST_RETURN))
+    low = np.full(len(middles), math.log1p(LOWEST_RETURN))
+    high = np.full(len(middles), math.log1p(HIGHEST_RETURN))
     at_low = np.sign(worth(low))
     solvable = at_low * np.sign(worth(high)) < 0
     for _ in range(HALVINGS):
         half = (low + high) / 2
         same = np.sign(worth(half)) == at_low
         low, high = np.where(same, half, low), np.where(same, high, half)
-    return pd.Series(np.expm1(low)).where(solvable)
+    return np.where(solvable, np.expm1(low), np.nan)
 
 
 def account_annual_return(orders: DataFrame) -> DataFrame:
@@ -182,4 +189,5 @@ def account_annual_return(orders: DataFrame) -> DataFrame:
         F.sum("kept_value").cast("double").alias("final_value"),
         F.collect_list(F.struct(middle.alias("middle"), "moments")).alias("steps"))
     return accounts.filter("paid_in is not null").select(
-        "account_id", "paid_in", "paid_out", "final_value", yearly_return("steps", "final_value").alias("annual_return"))
+        "account_id", "paid_in", "paid_out", "final_value",
+        yearly_return("steps.middle", F.flatten("steps.moments"), "final_value").alias("annual_return"))

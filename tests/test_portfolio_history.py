@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import tracemalloc
 from collections import defaultdict
 from decimal import ROUND_HALF_EVEN, Decimal
 from zoneinfo import ZoneInfo
 
+import numpy as np
+import pandas as pd
 import pytest
 
-from portfel.operators.lots import account_annual_return, fifo_gain_by_year
+from portfel.operators.lots import MOMENTS, account_annual_return, fifo_gain_by_year, yearly_return
 from portfel.operators.orders import ORDER_IDENTITY
 from portfel.plans import market, positions
 from portfel.sources.tables import price_targets, trade_orders
@@ -244,3 +247,15 @@ def test_accounts_without_orders_or_purchases(spark):
     sold = spark.createDataFrame([sale], none.schema)
     assert account_annual_return(sold).count() == 0
     assert tuple(fifo_gain_by_year(sold).first()) == (1, "ABC", 2025, 5, 5, 0.0, 0.0, 0.0, 0.0)
+
+
+def test_yearly_returns_of_many_accounts_take_little_memory():
+    accounts, weeks = 4000, 100
+    flows = np.zeros((weeks, MOMENTS))
+    flows[0, 0] = -100
+    middles, moments = (pd.Series([x] * accounts) for x in (np.linspace(1, 0, weeks), flows.ravel()))
+    tracemalloc.start()
+    rates = yearly_return.func(middles, moments, pd.Series([110.0] * accounts))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (rates - 0.1).abs().max() < 1e-9 and peak < 30e6
