@@ -23,9 +23,28 @@ POSITION = ["account_id", "instrument"]
 
 def carried_forward(states: DataFrame, keys: Sequence[str], period: str, last: Column) -> DataFrame:
     """Each state in every period from its own, kept as ``since``, up to the next state or ``last``."""
+    return spans(states, keys, period, last).withColumn(period, F.explode(F.sequence("since", "until"))).drop("until")
+
+
+def spans(states: DataFrame, keys: Sequence[str], period: str, last: Column) -> DataFrame:
+    """Each state with its first period, ``since``, and the last one before the next state, ``until``."""
     following = F.lead(period).over(Window.partitionBy(*keys).orderBy(period))
-    spans = states.withColumns({"since": F.col(period), "until": F.coalesce(following - 1, last)})
-    return spans.withColumn(period, F.explode(F.sequence("since", "until"))).drop("until")
+    return states.withColumns({"since": F.col(period), "until": F.coalesce(following - 1, last)})
+
+
+def priced_states(states: DataFrame, prices: DataFrame, period: str, price: str, last: Column) -> DataFrame:
+    """Each position's state in every period, as ``carried_forward``, with its instrument's newest price up to then.
+
+    An instrument's prices are joined as one array with a value per period. So a position moves once
+    for each of its states, not for each period.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct(period, price)))[price]
+    series = carried_forward(prices.select("instrument", period, price), ["instrument"], period, last).groupBy("instrument").agg(
+        F.min(period).alias("priced_from"), in_order.alias("prices"))
+    each = F.transform(F.sequence("since", "until"), lambda at: F.struct(
+        at.alias(period), F.get("prices", (at - F.col("priced_from")).cast("int")).alias(price)))
+    priced = spans(states, POSITION, period, last).drop(period).join(series, "instrument", "left")
+    return priced.withColumn("each", F.explode(each)).select("*", "each.*").drop("each", "until", "priced_from", "prices")
 
 
 def position_changes(trades: DataFrame, period: str) -> DataFrame:
@@ -51,12 +70,11 @@ def position_turnover(orders: DataFrame) -> DataFrame:
     month = F.year(day) * 12 + F.month(day) - 1
     trades = executed_once(orders).filter("submission_time is not null").withColumn("month", month)
     last = trades.agg(F.max("month")).scalar()
-    prices = carried_forward(newest_prices(orders.withColumn("month", month), ["instrument", "month"]),
-                             ["instrument"], "month", last).drop("since")
-    held = carried_forward(position_changes(trades, "month"), POSITION, "month", last)
+    prices = newest_prices(orders.withColumn("month", month), ["instrument", "month"])
+    held = priced_states(position_changes(trades, "month"), prices, "month", "last_price", last)
     value = F.greatest("shares", F.lit(0)).cast("decimal(20,0)") * F.coalesce("last_price", F.lit(0))
     new = F.col("month") == F.col("since")
-    months = held.join(prices, ["instrument", "month"], "left").groupBy("account_id", "month").agg(
+    months = held.groupBy("account_id", "month").agg(
         F.sum(F.when(new, F.col("bought"))).alias("bought"),
         F.sum(F.when(new, F.col("sold"))).alias("sold"),
         F.sum(value).cast("decimal(37,4)").alias("value"))
@@ -91,11 +109,10 @@ def daily_portfolio_value(orders: DataFrame, quotes: DataFrame) -> DataFrame:
     newest = F.max(F.struct("workbook", "row_no", "closing_price"))
     closes = quotes.groupBy("instrument", "date").agg(newest.alias("newest")).select(
         "instrument", session_of(F.col("date")).alias("session"), "newest.closing_price")
-    closes = carried_forward(closes, ["instrument"], "session", last).drop("since")
-    held = carried_forward(position_changes(trades, "session"), POSITION, "session", last)
+    held = priced_states(position_changes(trades, "session"), closes, "session", "closing_price", last)
     owned = F.col("shares") > 0
     new = F.col("session") == F.col("since")
-    values = held.join(closes, ["instrument", "session"], "left").groupBy("account_id", "session").agg(
+    values = held.groupBy("account_id", "session").agg(
         F.coalesce(F.sum(F.when(owned, F.col("shares") * F.col("closing_price"))), F.lit(0.0)).alias("portfolio_value"),
         F.count(F.when(owned, 1)).alias("positions"),
         F.count(F.when(owned & F.col("closing_price").isNull(), 1)).alias("unpriced"),

@@ -12,7 +12,9 @@ from zoneinfo import ZoneInfo
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from portfel.operators.holdings import priced_states
 from portfel.operators.lots import MOMENTS, account_annual_return, fifo_gain_by_year, yearly_return
 from portfel.operators.orders import ORDER_IDENTITY
 from portfel.plans import market, positions
@@ -259,3 +261,15 @@ def test_yearly_returns_of_many_accounts_take_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert (rates - 0.1).abs().max() < 1e-9 and peak < 30e6
+
+
+def test_positions_are_joined_with_prices_before_they_are_spread_over_months(spark):
+    position = [("a", 1, "X", 1, 5), ("a", 1, "X", 4, 2), ("a", 1, "Y", 2, 7)]
+    states = spark.createDataFrame(position, "note string, account_id long, instrument string, month int, shares int")
+    prices = spark.createDataFrame([("X", 2, 10), ("X", 4, 12)], "instrument string, month int, last_price int")
+    held = priced_states(states, prices, "month", "last_price", F.lit(5))
+    assert sorted((r.instrument, r.month, r.since, r.shares, r.last_price or 0) for r in held.collect()) == [
+        ("X", 1, 1, 5, 0), ("X", 2, 1, 5, 10), ("X", 3, 1, 5, 10), ("X", 4, 4, 2, 12), ("X", 5, 4, 2, 12),
+        ("Y", 2, 2, 7, 0), ("Y", 3, 2, 7, 0), ("Y", 4, 2, 7, 0), ("Y", 5, 2, 7, 0)]
+    plan = held._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode(transform") < plan.index("Join LeftOuter")
