@@ -83,8 +83,7 @@ def quote_field(c: Column) -> Column:
 
 
 def _strip_fraction_zeros(s: Column) -> Column:
-    return F.when(s.contains("."), F.regexp_replace(F.regexp_replace(s, "0+$", ""), r"\.$", "")
-                  ).otherwise(s)
+    return F.when(s.contains("."), F.rtrim(F.rtrim(s, F.lit("0")), F.lit("."))).otherwise(s)
 
 
 def plain_decimal(c: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from portfel.functions.clock import utc_text, warsaw_wall_clock
 from portfel.functions.money import exact_r2, order_commission
-from portfel.functions.text import plain_double, split_fields
+from portfel.functions.text import plain_decimal, plain_double, split_fields
 from portfel.plans import files
 from portfel.session import fresh_folder
 from portfel.sources.delimited import read_delimited, write_delimited
@@ -24,6 +24,16 @@ def test_doubles_of_any_size_are_plain_and_lossless(spark):
     assert {r["v"]: r["text"] for r in rows}[1e20] == "1" + "0" * 20
 
 
+def test_decimals_and_times_are_formatted_without_patterns_or_divisions(spark):
+    # Every written order has two decimals and a time, so these steps take most of an export's time.
+    values = ["0.5000", "-3.1785", "10.0000", "100.0100", "0.0000"]
+    rows = spark.createDataFrame([(v,) for v in values], "v string").select(F.col("v").cast("decimal(12,4)"), F.lit(0).cast("timestamp").alias("t"))
+    made = rows.select(plain_decimal(F.col("v")), utc_text(F.col("t"), "T", "Z"))
+    assert [tuple(r) for r in made.collect()] == [(v, "1970-01-01T00:00:00Z") for v in ("0.5", "-3.1785", "10", "100.01", "0")]
+    plan = spark.range(1).select(plain_decimal(F.col("id").cast("decimal(12,4)")), utc_text(F.timestamp_seconds("id")))._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp" not in plan and " / " not in plan
+
+
 @pytest.mark.parametrize("line, fields", [
     ('a;5" RURA;b', ["a", '5" RURA', "b"]), ('"a;b";c', ["a;b", "c"]), (';"say ""x""";', ["", 'say "x"', ""]),
     ('"open;b', ['"open', "b"]), ("a;;b", ["a", "", "b"]), ('x"y;"z";', ['x"y', "z", ""])])
